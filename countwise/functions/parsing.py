@@ -12,8 +12,11 @@ from countwise.schema import QTY_TYPE, UNDATED
 
 # A cell is a number when it is an optional sign, digits with optional '.'
 # decimals, and an optional exponent.  Anything else (comma decimals, units,
-# 'NaN', blanks, surrounding spaces) is not.
-NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# 'NaN', blanks, surrounding spaces or line breaks) is not.  The body is shared
+# with the SQL statements of the reports; Java needs explicit anchors, and \z
+# (unlike $) does not match before a trailing line break.
+NUMBER_BODY = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = r"^" + NUMBER_BODY + r"\z"
 
 
 def _col(c: Column | str) -> Column:

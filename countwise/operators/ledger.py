@@ -125,13 +125,15 @@ def ledger_from_lines(files: DataFrame, lines: DataFrame,
 
 def write_ledger(ledger: DataFrame, path: str, mode: str = "overwrite",
                  max_records_per_file: int = 5_000_000) -> None:
-    """Write the ledger as Parquet partitioned by report_date.
+    """Write the whole ledger as Parquet partitioned by report_date, replacing
+    every partition of an earlier build.
 
     Rows are not shuffled before the write: lines arrive roughly in date
     order, so each task writes few date folders, and a hot date is spread over
     all tasks instead of landing in one.
     """
     (ledger.write.mode(mode)
+     .option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("report_date")
      .parquet(path))

@@ -37,9 +37,10 @@ def refresh_ledger(files: DataFrame, lines: DataFrame, table_path: str,
         return spark.createDataFrame([], schema)
     in_touched = F.col("report_date").isin(dates)
     touched_files = file_snapshots(files, as_of).where(in_touched)
-    # Restricting the small file table restricts the line table through the
-    # join; only touched dates' lines are parsed and written.
-    ledger = ledger_from_lines(touched_files.select("file_id", "file_name"), lines, as_of)
+    # A semi-join against the (small) touched file table restricts the line
+    # table; only touched dates' lines are parsed and written.
+    touched_lines = lines.join(touched_files.select("file_id"), "file_id", "left_semi")
+    ledger = ledger_from_lines(touched_files.select("file_id", "file_name"), touched_lines, as_of)
     (ledger.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_date")

@@ -36,6 +36,13 @@ def _calendar_positions(base: DataFrame, calendar: Calendar) -> DataFrame:
     return base.join(F.broadcast(positions), "snapshot")
 
 
+def _mean_price():
+    """Plain mean of the non-null unit prices: an exact decimal sum divided
+    once in double, so the result does not depend on partitioning."""
+    n = F.count("unit_price")
+    return F.when(n > 0, F.sum("unit_price").cast("double") / n)
+
+
 def trend_state(base: DataFrame, calendar: Calendar, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (by, key): ``quantities`` and ``mean_prices`` arrays in calendar
     order (gaps 0) and ``peak_price``, the highest per-snapshot mean price."""
@@ -43,7 +50,7 @@ def trend_state(base: DataFrame, calendar: Calendar, by: tuple[str, ...] = ()) -
     keys = [*by, *KEY]
     cells = (_calendar_positions(base, calendar)
              .groupBy(*keys, "position")
-             .agg(F.sum("qty").alias("qty"), F.avg("unit_price").cast("double").alias("mean_price")))
+             .agg(F.sum("qty").alias("qty"), _mean_price().alias("mean_price")))
     per_key = (cells.groupBy(*keys)
                .agg(F.map_from_entries(F.collect_list(
                    F.struct("position", F.struct("qty", "mean_price")))).alias("_cells")))
