@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countwise.operators.calendar import Calendar, at_snapshot, collect_calendar, filter_warehouses
 from countwise.operators.ledger import ledger_from_lines
-from countwise.schema import DEFAULT_AS_OF
+from countwise.schema import DEFAULT_AS_OF, LEDGER_COLUMNS
 from countwise.session import apply_session_conf
 from countwise.sources.tables import CountInputs
 
@@ -42,3 +42,17 @@ def daily_context(spark: SparkSession, data_dir: str, as_of: str | dt.date = DEF
     inputs = CountInputs.load(spark, data_dir)
     ledger = ledger_from_lines(inputs.files, inputs.lines, as_of)
     return DailyContext(ledger, collect_calendar(ledger), filter_warehouses(ledger, warehouses))
+
+
+def context_from_ledger_table(spark: SparkSession, table_path: str,
+                              warehouses: list[str] | None = None) -> DailyContext:
+    """Reports over a stored ledger (written by ``build_ledger`` or kept up
+    to date by ``refresh_ledger_partitions``).
+
+    The table is partitioned by report_date, so the calendar is answered
+    from partition values and the literal latest / previous filters prune the
+    scan to one or two date partitions instead of the whole history.
+    """
+    apply_session_conf(spark)
+    ledger = spark.read.parquet(table_path).select(*LEDGER_COLUMNS)
+    return DailyContext(ledger, collect_calendar(ledger), filter_warehouses(ledger, warehouses))

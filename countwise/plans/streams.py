@@ -1,10 +1,17 @@
 """Streaming jobs: the count and reconciliation line tables are read as a
 stream of landed Parquet files, processed with the checkpoint kept under the
-shared checkpoint folder, and the committed result is returned."""
+shared checkpoint folder, and the committed result is returned.
+
+Each call streams its input from the start into a fresh run folder, so a call
+never resumes another run's checkpoint.  A long-running deployment calls the
+operators in :mod:`countwise.streaming` with one fixed checkpoint instead, and
+every restart then resumes where the last committed batch ended.
+"""
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +22,12 @@ from countwise.streaming import ledger as sl
 from countwise.streaming.reconcile import run_reconcile_stream
 
 
+def _run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    return os.path.join(job_folder(spark, job, os.path.abspath(data_dir)), uuid.uuid4().hex)
+
+
 def _folders(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    root = job_folder(spark, job, os.path.abspath(data_dir))
+    root = _run_folder(spark, job, data_dir)
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 
@@ -64,7 +75,7 @@ def streaming_file_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciliation detail of every run whose base and other files have landed."""
     apply_session_conf(spark)
-    root = job_folder(spark, "reconcile_stream", os.path.abspath(data_dir))
+    root = _run_folder(spark, "reconcile_stream", data_dir)
     files = read_table(spark, data_dir, "recon_files")
     lines = sl.recon_line_stream(spark, data_dir, "recon_lines.parquet")
     out = os.path.join(root, "detail")
