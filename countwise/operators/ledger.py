@@ -17,6 +17,25 @@ from countwise.schema import (
 )
 
 
+#: Largest file table that is broadcast to every task.  The table has one row
+#: per uploaded workbook; projected to file_id, snapshot and date a row costs
+#: about 40 bytes in the broadcast hash table, so the bound keeps it under
+#: roughly 100 MB.  Beyond it the join is left to Spark (a sort-merge join on
+#: file_id, with adaptive execution splitting skewed partitions).
+MAX_BROADCAST_FILES = 2_000_000
+
+
+def join_file_table(lines: DataFrame, files: DataFrame, how: str = "left",
+                    max_rows: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """Join lines to their file's attributes on ``file_id``.
+
+    The file table's row count is checked first (a metadata-only count for
+    Parquet); it is broadcast only within ``max_rows``.
+    """
+    small = files.count() <= max_rows
+    return lines.join(F.broadcast(files) if small else files, "file_id", how)
+
+
 class MissingHeadersError(ValueError):
     """Raised when a count workbook lacks required headers."""
 
@@ -112,14 +131,13 @@ def ledger_from_lines(files: DataFrame, lines: DataFrame,
                       as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The canonical ledger: one row per count line, nothing deduplicated.
 
-    The file table is joined on ``file_id`` for the snapshot label and date.
-    It has one row per uploaded workbook, so adaptive execution broadcasts it
-    when it is small and falls back to a sort-merge join when it is not; the
-    line table is never shuffled for the broadcast case.
+    The file table is joined on ``file_id`` for the snapshot label and date;
+    it is broadcast after a size check (:func:`join_file_table`), so the line
+    table is not shuffled for the join.
     """
     snaps = file_snapshots(files.select("file_id", "file_name"), as_of).drop("file_name")
     parsed = parse_count_cells(lines)
-    joined = parsed.join(snaps, "file_id", "left")
+    joined = join_file_table(parsed, snaps, "left")
     return split_amount(split_quantity(joined)).select(*LEDGER_COLUMNS)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from countwise.functions.labels import residual_side
 from countwise.functions.parsing import implied_price, number_or_zero, sku_key
+from countwise.operators.ledger import join_file_table
 from countwise.schema import MONEY_TYPE, QTY_SUM_TYPE, QTY_TYPE, UNKNOWN_DESCRIPTION
 
 BASE, OTHER = "base", "other"
@@ -23,7 +24,7 @@ def recon_line_values(files: DataFrame, lines: DataFrame) -> DataFrame:
     amount (unreadable as 0) and implied unit price.
 
     The file table has one row per uploaded workbook and is joined on
-    file_id; adaptive execution broadcasts it while it is small.
+    file_id, broadcast after a size check.
     """
     f = files.select("file_id", "run_id", "role", "upload_order")
     parsed = lines.select(
@@ -31,7 +32,7 @@ def recon_line_values(files: DataFrame, lines: DataFrame) -> DataFrame:
         sku_key("sku").alias("sku"), "description",
         number_or_zero("qty", QTY_TYPE).alias("qty"),
         number_or_zero("amount", MONEY_TYPE).alias("amount"))
-    return (parsed.join(f, "file_id")
+    return (join_file_table(parsed, f, "inner")
             .withColumn("implied_price", implied_price("amount", "qty")))
 
 

@@ -106,12 +106,15 @@ def order_trend(trend: DataFrame) -> DataFrame:
                          *[F.col(k).asc_nulls_first() for k in KEY])
 
 
+def _qty_sum(column: str) -> Column:
+    """Sum of a trend quantity, kept at the trend's decimal type."""
+    return F.sum(column).cast(QTY_SUM_TYPE).alias(column)
+
+
 def trend_total(trend: DataFrame) -> DataFrame:
     """Grand totals of the trend; no row at all when the trend is empty."""
     return (trend.agg(F.count(F.lit(1)).alias("row_count"),
-                      F.sum("first_qty").alias("first_qty"),
-                      F.sum("latest_qty").alias("latest_qty"),
-                      F.sum("delta_qty").alias("delta_qty"),
+                      _qty_sum("first_qty"), _qty_sum("latest_qty"), _qty_sum("delta_qty"),
                       F.sum("current_value").alias("current_value"))
             .where(F.col("row_count") > 0))
 
@@ -182,8 +185,7 @@ def trend_status_summary(trend: DataFrame) -> DataFrame:
     """SKU count, change, latest quantity and open value per status."""
     return (trend.groupBy("status")
             .agg(F.count(F.lit(1)).alias("sku_count"),
-                 F.sum("delta_qty").alias("delta_qty"),
-                 F.sum("latest_qty").alias("latest_qty"),
+                 _qty_sum("delta_qty"), _qty_sum("latest_qty"),
                  F.sum("current_value").alias("current_value")))
 
 
@@ -194,7 +196,7 @@ def trend_type_summary(trend: DataFrame) -> DataFrame:
     return (trend.groupBy("product_type")
             .agg(rows("LOSS").alias("loss_rows"), rows("FOUND").alias("found_rows"),
                  rows("RESOLVED").alias("resolved_rows"), rows("STABLE").alias("stable_rows"),
-                 F.sum("latest_qty").alias("latest_qty"),
+                 _qty_sum("latest_qty"),
                  F.sum("current_value").alias("current_value")))
 
 

@@ -667,3 +667,49 @@ REFERENCE_SQL = {
     "streaming_reconcile_runs": STREAMING_RECONCILE_RUNS_SQL,
     "recon_unmatched_skus": RECON_UNMATCHED_SKUS_SQL,
 }
+
+
+_WIDE_CELLS = TREND + """
+SELECT f.product_type, f.sku, f.description, false AS is_total,
+       'qty_' || strftime(f.report_date, '%Y%m%d') AS col, f.qty
+FROM filled f JOIN trend t
+  ON f.product_type = t.product_type AND f.sku IS NOT DISTINCT FROM t.sku AND f.description = t.description
+UNION ALL
+SELECT 'TOTAL', '-', '-', true, 'qty_' || strftime(c.report_date, '%Y%m%d'),
+       CASE WHEN c.position = 1 THEN (SELECT sum(first_qty) FROM trend)
+            WHEN c.position = c.n THEN (SELECT sum(latest_qty) FROM trend) END
+FROM calendar c WHERE EXISTS (SELECT 1 FROM trend)"""
+
+_WIDE_MEASURES = TREND + """
+SELECT product_type, sku, description, delta_qty, status, current_value, false AS is_total FROM trend
+UNION ALL
+SELECT 'TOTAL', '-', '-', sum(delta_qty), NULL, sum(current_value), true FROM trend HAVING count(*) > 0"""
+
+# DuckDB's PIVOT names one column per distinct snapshot; it needs a
+# self-contained source, so both halves are inline subqueries.
+SKU_TREND_WIDE_SQL = f"""
+SELECT w.* EXCLUDE (is_total), t.delta_qty, t.status, t.current_value, t.is_total
+FROM (PIVOT ({_WIDE_CELLS}) ON col USING first(qty) GROUP BY product_type, sku, description, is_total) w
+JOIN ({_WIDE_MEASURES}) t
+  ON w.product_type = t.product_type AND w.sku IS NOT DISTINCT FROM t.sku
+ AND w.description = t.description AND w.is_total = t.is_total
+ORDER BY t.is_total, t.current_value DESC"""
+
+DAILY_REPORT_BUNDLE_SQL = TREND + _WH_SKU + _TOP_LOSS + _TOP_FOUND + f"""
+, summary AS (
+    SELECT * FROM (
+        SELECT product_type, sku, description FROM latest
+        WHERE {WATCH_MATCH} AND product_type IS NOT NULL AND description IS NOT NULL
+        GROUP BY product_type, sku, description
+        HAVING COALESCE(sum(loss_qty), 0) <> 0 OR COALESCE(sum(found_qty), 0) <> 0 OR COALESCE(sum(qty), 0) <> 0)
+), counts AS (
+    SELECT 'sku_summary' AS dataset, (SELECT count(*) FROM summary) AS row_count
+    UNION ALL SELECT 'trend', (SELECT CASE WHEN count(*) > 0 THEN count(*) + 1 ELSE 0 END FROM trend)
+    UNION ALL SELECT 'top_skus', (SELECT count(*) FROM top_loss) + (SELECT count(*) FROM top_found)
+)
+SELECT dataset, (SELECT snapshot FROM latest_snap) AS snapshot, row_count FROM counts WHERE row_count > 0
+UNION ALL
+SELECT 'notice', (SELECT snapshot FROM latest_snap), 1 WHERE (SELECT sum(row_count) FROM counts) = 0"""
+
+REFERENCE_SQL["sku_trend_wide"] = SKU_TREND_WIDE_SQL
+REFERENCE_SQL["daily_report_bundle"] = DAILY_REPORT_BUNDLE_SQL
