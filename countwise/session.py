@@ -63,6 +63,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Version of the on-disk layout of job outputs; part of every job folder's
+#: name so outputs of an older layout are never read back as current.
+OUTPUT_LAYOUT = "2"
+
+
 def job_folder(spark: SparkSession, job: str, *scope: str) -> str:
     """A stable output folder for ``job`` under the shared checkpoint folder.
 
@@ -70,5 +75,5 @@ def job_folder(spark: SparkSession, job: str, *scope: str) -> str:
     inputs never share outputs, while a rerun on the same input replaces its
     own earlier output.
     """
-    digest = hashlib.sha1("\x1f".join(scope).encode()).hexdigest()[:12]
+    digest = hashlib.sha1("\x1f".join((OUTPUT_LAYOUT, *scope)).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "countwise", job, digest)
