@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from countwise.functions.parsing import is_number_text, sku_key, warehouse_code
 from countwise.operators.calendar import named, selectable
 from countwise.operators.ledger import (
-    file_snapshots, missing_headers, parse_count_cells, split_amount, split_quantity,
+    file_snapshots, join_file_table, missing_headers, parse_count_cells, split_amount, split_quantity,
     warehouse_column,
 )
 from countwise.operators.summaries import four_measures, net_measures
@@ -141,34 +141,55 @@ def repeated_line_audit(lines: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def _row_hash(seed_cols: list[Column]) -> Column:
-    return F.xxhash64(*seed_cols)
+#: Number of min-hash values in a file's first-pass signature.
+MIN_HASHES = 4
+
+
+def _content_hash(seed: int) -> Column:
+    """64-bit hash of a line's raw content cells; a null mask keeps the
+    positions of missing cells apart ('a', null) != (null, 'a')."""
+    cells = [F.col(c).cast("string") for c in CONTENT_CELLS]
+    null_mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in CONTENT_CELLS])
+    return F.xxhash64(F.lit(seed), null_mask, *[F.coalesce(c, F.lit("")) for c in cells])
 
 
 def reupload_candidates(files: DataFrame, lines: DataFrame,
                         as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Files that repeat an earlier file of the same snapshot line for line.
 
-    A file's content is the set of its distinct raw lines.  Each distinct line
-    is reduced to a 64-bit hash (a null mask keeps null positions apart) and
-    deduplicated on (file, row, hash) -- three longs per line cross the
-    shuffle, not the text cells.  A file's fingerprint is then the number of
-    distinct lines with two 32-bit halves of the hash summed separately, an
-    order-free 96-bit summary; files are copies when snapshot and fingerprint
-    agree.  No pair of files is ever enumerated: each fingerprint group
-    elects its original (earliest upload, then smallest file_id).
+    A file's content is the set of its distinct raw lines, so repeated lines
+    must not change it.  The job runs in two passes and never pairs files:
+
+    1. A signature per file from aggregates that ignore repeats (smallest and
+       largest row number and the minimum of several independent line
+       hashes).  These are partial aggregates, so only one row per file and
+       task is shuffled.  Equal sets always have equal signatures; files whose
+       signature is unique are done.
+    2. Only lines of files that share a (snapshot, signature) group are
+       deduplicated on (file, row, hash) and reduced to an exact fingerprint
+       (distinct line count and two 32-bit hash sums).  Files with equal
+       snapshot and fingerprint are copies; each group elects its original
+       (earliest upload, then smallest file_id).
     """
-    cells = [F.col(c).cast("string") for c in CONTENT_CELLS]
-    null_mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in CONTENT_CELLS])
-    h = _row_hash([null_mask, *[F.coalesce(c, F.lit("")) for c in cells]])
-    distinct_lines = (lines.select("file_id", "row_no", h.alias("h"))
+    snaps = file_snapshots(files.select("file_id", "file_name", "uploaded_at"), as_of)
+    signature = (lines.groupBy("file_id")
+                 .agg(F.min("row_no").alias("r_min"), F.max("row_no").alias("r_max"),
+                      *[F.min(_content_hash(k)).alias(f"m{k}") for k in range(MIN_HASHES)]))
+    sig_cols = ["snapshot", "r_min", "r_max", *[f"m{k}" for k in range(MIN_HASHES)]]
+    signed = snaps.join(signature, "file_id")
+    shared = (signed.groupBy(*sig_cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+              .drop("n"))
+    candidates = signed.join(shared, sig_cols, "left_semi").select("file_id", "snapshot", "uploaded_at")
+
+    h = _content_hash(MIN_HASHES)
+    candidate_lines = join_file_table(lines, candidates.select("file_id"), "left_semi")
+    distinct_lines = (candidate_lines.select("file_id", "row_no", h.alias("h"))
                       .dropDuplicates(["file_id", "row_no", "h"]))
     low = F.col("h").bitwiseAND(F.lit(0xFFFFFFFF))
     high = F.shiftrightunsigned(F.col("h"), 32)
     prints = (distinct_lines.groupBy("file_id")
               .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(low).alias("h_low"), F.sum(high).alias("h_high")))
-    snaps = file_snapshots(files.select("file_id", "file_name", "uploaded_at"), as_of)
-    keyed = snaps.join(prints, "file_id")
+    keyed = candidates.join(prints, "file_id")
     group = ["snapshot", "n_lines", "h_low", "h_high"]
     originals = (keyed.groupBy(*group)
                  .agg(F.min_by("file_id", F.struct("uploaded_at", "file_id")).alias("original_file_id"),
