@@ -10,12 +10,27 @@ from pyspark.sql import SparkSession
 
 #: Settings every job relies on: adaptive execution re-plans joins and
 #: partition counts from runtime sizes and splits skewed shuffle partitions,
-#: and a pinned time zone keeps date arithmetic stable across machines.
+#: a pinned time zone keeps date arithmetic stable across machines, and
+#: streaming state (per snapshot, per file) lives in RocksDB instead of the
+#: executors' heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+#: Suggested settings for a large cluster (passed as ``extra_conf``): bigger
+#: scan splits cut the task count on very large tables, and the initial
+#: shuffle width is generous because adaptive execution coalesces it to
+#: ``advisoryPartitionSizeInBytes`` at run time.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 * 1024 * 1024),
 }
 
 
