@@ -35,7 +35,8 @@ def snapshot_calendar(ledger: DataFrame) -> DataFrame:
             .select("snapshot", "report_date", "position",
                     (F.col("position") == 1).alias("is_first"),
                     ((F.col("position") == F.col("_n") - 1) & (F.col("_n") > 1)).alias("is_previous"),
-                    (F.col("position") == F.col("_n")).alias("is_latest")))
+                    (F.col("position") == F.col("_n")).alias("is_latest"))
+            .orderBy("position"))
 
 
 @dataclass(frozen=True)

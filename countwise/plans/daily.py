@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from countwise.functions.formatting import compact_money, format_count
 from countwise.operators import rankings, summaries

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.formatting import date_stamp
 from countwise.operators import rankings, reconcile as rc, summaries, trend as tr
-from countwise.operators.calendar import at_snapshot, collect_calendar, filter_warehouses
 from countwise.operators.ledger import check_headers, ledger_from_lines, write_ledger
 from countwise.operators.refresh import read_ledger, refresh_ledger
 from countwise.plans.context import daily_context
@@ -52,16 +52,18 @@ def refresh_ledger_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = CountInputs.load(spark, data_dir)
     check_headers(inputs.files)
     path = ledger_table_path(spark, data_dir)
-    if not os.path.exists(os.path.join(path, "_SUCCESS")) and not _exists(spark, path):
+    if not _table_exists(spark, path):
         write_ledger(ledger_from_lines(inputs.files, inputs.lines, DEFAULT_AS_OF), path)
     return refresh_ledger(inputs.files, inputs.lines, path, DEFAULT_SINCE, DEFAULT_AS_OF)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a readable Parquet table is stored at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def latest_snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:

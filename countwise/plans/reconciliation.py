@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from countwise.operators import reconcile as rc
 from countwise.session import apply_session_conf

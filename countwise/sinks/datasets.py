@@ -11,8 +11,8 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 NOTICE_TEXT = "No data matched the selection."
 
@@ -38,33 +38,25 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return reader.load(path).count()
 
 
-def _remove_own_output(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run has just written (never a caller's path)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def write_report_bundle(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                         snapshot: str, fmt: str = "parquet") -> DataFrame:
     """Write every non-empty dataset under ``root/<snapshot>/<name>``.
 
-    Each dataset's plan runs once: it is written, its rows are counted from
-    the written files, and a dataset that turned out empty is removed again
-    (it was created by this very call).  When all are empty a one-row
-    'notice' dataset is written instead.  Earlier output for the same
+    Each dataset is persisted while it is checked for rows and written, so
+    its plan runs once; empty datasets are skipped.  When all are empty a
+    one-row 'notice' dataset is written instead.  Earlier output for the same
     snapshot is replaced dataset by dataset.  Returns (dataset, snapshot,
     row_count).
     """
     folder = os.path.join(root, safe_name(snapshot or "no_snapshot"))
     written = []
     for name, df in tables.items():
-        path = os.path.join(folder, name)
-        rows = write_dataset(df, path, fmt)
-        if rows:
-            written.append((name, snapshot, rows))
-        else:
-            _remove_own_output(spark, path)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not kept.isEmpty():
+                written.append((name, snapshot, write_dataset(kept, os.path.join(folder, name), fmt)))
+        finally:
+            kept.unpersist()
     if not written:
         notice = spark.createDataFrame([(NOTICE_TEXT,)], "message string")
         written.append(("notice", snapshot, write_dataset(notice, os.path.join(folder, "notice"), fmt)))
