@@ -20,13 +20,14 @@ from countwise.schema import UNNAMED_WAREHOUSE, UNSELECTABLE_WAREHOUSE
 
 def snapshot_calendar(ledger: DataFrame) -> DataFrame:
     """Distinct (snapshot, report_date) in date order with position and the
-    first / previous / latest flags.
+    first / previous / latest flags.  Lines whose file is unknown have no
+    snapshot and cannot be placed in time, so they add no calendar entry.
 
     The distinct runs as a partial aggregate next to the scan, so only one row
     per snapshot and task is shuffled.  The ordering window then runs over at
     most one row per report day.
     """
-    snaps = ledger.select("snapshot", "report_date").distinct()
+    snaps = ledger.where(F.col("snapshot").isNotNull()).select("snapshot", "report_date").distinct()
     order = Window.orderBy("report_date", "snapshot")
     everything = Window.partitionBy()
     return (snaps
@@ -74,7 +75,7 @@ class Calendar:
 
 def collect_calendar(ledger: DataFrame) -> Calendar:
     """Run the calendar job and return its snapshots in order."""
-    rows = (ledger.select("snapshot", "report_date").distinct()
+    rows = (ledger.where(F.col("snapshot").isNotNull()).select("snapshot", "report_date").distinct()
             .orderBy("report_date", "snapshot").collect())
     return Calendar(tuple(Snapshot(r.snapshot, r.report_date) for r in rows))
 

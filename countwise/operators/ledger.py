@@ -88,24 +88,24 @@ def check_headers(files: DataFrame, required: list[str] = REQUIRED_HEADERS,
         raise MissingHeadersError(f"count files lack required headers: {detail}")
 
 
-def split_quantity(df: DataFrame, qty: str = "qty") -> DataFrame:
+def split_quantity(df: DataFrame, qty: str = "qty", dtype=QTY_TYPE) -> DataFrame:
     """Add loss_qty (positive differences) and found_qty (negative ones).
 
     The split is per line, before any sum, so +2 and -2 count on both sides.
     """
     q = F.col(qty)
-    zero = F.lit(0).cast(df.schema[qty].dataType)
+    zero = F.lit(0).cast(dtype)
     return df.withColumns({
         "loss_qty": F.when(q > 0, q).otherwise(zero),
         "found_qty": F.when(q < 0, q).otherwise(zero),
     })
 
 
-def split_amount(df: DataFrame, qty: str = "qty", amount: str = "amount") -> DataFrame:
+def split_amount(df: DataFrame, qty: str = "qty", amount: str = "amount", dtype=MONEY_TYPE) -> DataFrame:
     """Add loss_amount = |amount| for lost lines and found_amount = -|amount|
     for found lines; the quantity's sign decides, not the amount's."""
     q, a = F.col(qty), F.col(amount)
-    zero = F.lit(0).cast(df.schema[amount].dataType)
+    zero = F.lit(0).cast(dtype)
     return df.withColumns({
         "loss_amount": F.when(q > 0, F.abs(a)).otherwise(zero),
         "found_amount": F.when(q < 0, -F.abs(a)).otherwise(zero),

@@ -74,7 +74,7 @@ WITH files_labelled AS (
     SELECT snapshot, report_date,
            row_number() OVER (ORDER BY report_date, snapshot) AS position,
            count(*) OVER () AS n
-    FROM (SELECT DISTINCT snapshot, report_date FROM ledger)
+    FROM (SELECT DISTINCT snapshot, report_date FROM ledger WHERE snapshot IS NOT NULL)
 ), latest_snap AS (
     SELECT snapshot, report_date FROM calendar WHERE position = n
 ), prev_snap AS (

@@ -102,9 +102,8 @@ def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     trend = tr.sku_trend(ctx.ledger, ctx.calendar)
     warehouses = ctx.ledger.where(selectable()).select(F.lit("warehouse").alias("facet"),
                                                       F.col("warehouse").alias("value"))
-    parts = [warehouses] + [trend.select(F.lit(c).alias("facet"), F.col(c).alias("value"))
-                            for c in ("product_type", "status", "sku")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    # One pass over the trend yields all three of its facets.
+    trend_facets = trend.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("facet"), F.col(c).alias("value")) for c in ("product_type", "status", "sku")])))
+    out = warehouses.unionByName(trend_facets)
     return out.distinct()

@@ -172,3 +172,12 @@ def test_missing_warehouse_column_is_unselectable(spark):
     files, lines = f1_tables(spark)
     ledger = ledger_from_lines(files, lines.withColumn("warehouse", F.lit(None).cast("string")), F1_AS_OF)
     assert filter_warehouses(ledger).count() == 0
+
+
+def test_lines_of_unknown_files_add_no_snapshot(spark):
+    files, lines = f1_tables(spark)
+    # A made-up line whose file_id has no file row.
+    orphan = lines.where(F.col("row_no") == 2).limit(1).withColumn("file_id", F.lit(999).cast("bigint"))
+    ledger = ledger_from_lines(files, lines.unionByName(orphan), F1_AS_OF)
+    assert ledger.count() == len(F1_ROWS) + 1
+    assert [s.label for s in collect_calendar(ledger).snapshots] == ["30.01", "31.01", "01.02"]
