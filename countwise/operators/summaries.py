@@ -118,6 +118,15 @@ def warehouse_day_over_day(active: DataFrame, calendar: Calendar) -> DataFrame:
     return day_over_day(active.where(named()), calendar, F.col("warehouse"), "warehouse")
 
 
+def warehouse_category_day_over_day(active: DataFrame, calendar: Calendar) -> DataFrame:
+    """Previous vs latest measures per named warehouse and buying category,
+    to see which category moved a warehouse's totals."""
+    rows = active.where(named() & F.col("buying_category").isNotNull())
+    key = F.struct(F.col("warehouse").alias("warehouse"), F.col("buying_category").alias("buying_category"))
+    out = _side_by_side(rows, calendar, key)
+    return out.select("_key.warehouse", "_key.buying_category", *[c for c in out.columns if c != "_key"])
+
+
 def watchlist_sku_summary(latest: DataFrame, watchlist: list[str] = DEFAULT_WATCHLIST) -> DataFrame:
     """Lost, found and net quantity and net value per watched (type, SKU,
     description); finds keep their sign; all-zero groups are dropped."""

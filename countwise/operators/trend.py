@@ -245,3 +245,27 @@ def warehouse_snapshot_gaps(active: DataFrame, calendar: Calendar) -> DataFrame:
         F.array_except(F.sequence(F.lit(1), F.lit(n)), F.col("_present"))).alias("position"))
     cal = F.broadcast(calendar.to_frame(active.sparkSession))
     return missing.join(cal, "position").select("warehouse", "snapshot", "report_date")
+
+
+def sku_open_streak(ledger: DataFrame, calendar: Calendar, warehouses: list[str] | None = None) -> DataFrame:
+    """For every trend key still open in the latest snapshot: how many
+    consecutive snapshots, ending with the latest, show a non-zero quantity,
+    and the snapshot where that run began.
+
+    Works on the per-key quantity arrays of the trend (at most one entry per
+    report day), so it adds no shuffle beyond the trend's own two.
+    """
+    n = max(len(calendar), 1)
+    state = trend_state(trend_base(ledger, warehouses), calendar)
+    q = F.col("quantities")
+    last_zero = F.aggregate(F.sequence(F.lit(1), F.lit(n)), F.lit(0),
+                            lambda acc, i: F.when(F.element_at(q, i) == 0, i).otherwise(acc))
+    streaks = (state.withColumn("latest_qty", F.element_at(q, n))
+               .where(F.col("latest_qty") != 0)
+               .withColumn("open_snapshots", (F.lit(n) - last_zero).cast("int"))
+               .withColumn("position", (last_zero + 1).cast("int")))
+    cal = F.broadcast(calendar.to_frame(ledger.sparkSession)
+                      .withColumnRenamed("snapshot", "open_since")
+                      .withColumnRenamed("report_date", "open_since_date"))
+    return (streaks.join(cal, "position")
+            .select(*KEY, "latest_qty", "open_snapshots", "open_since", "open_since_date"))

@@ -118,3 +118,9 @@ def warehouse_top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_loss_skus_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty SKUs with the most lost value over all selected warehouses."""
     return rankings.top_loss_skus_overall(daily_context(spark, data_dir).latest, 20)
+
+
+def warehouse_category_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous vs latest measures per named warehouse and buying category."""
+    ctx = daily_context(spark, data_dir)
+    return summaries.warehouse_category_day_over_day(ctx.active, ctx.calendar)

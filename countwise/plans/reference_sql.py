@@ -713,3 +713,28 @@ SELECT 'notice', (SELECT snapshot FROM latest_snap), 1 WHERE (SELECT sum(row_cou
 
 REFERENCE_SQL["sku_trend_wide"] = SKU_TREND_WIDE_SQL
 REFERENCE_SQL["daily_report_bundle"] = DAILY_REPORT_BUNDLE_SQL
+
+SKU_OPEN_STREAK_SQL = TREND + """
+, last_zero AS (
+    SELECT product_type, sku, description, max(n) AS n,
+           COALESCE(max(position) FILTER (WHERE qty = 0), 0) AS z,
+           max(CASE WHEN position = n THEN qty END) AS latest_qty
+    FROM filled GROUP BY product_type, sku, description
+)
+SELECT l.product_type, l.sku, l.description, l.latest_qty, CAST(l.n - l.z AS INTEGER) AS open_snapshots,
+       c.snapshot AS open_since, c.report_date AS open_since_date
+FROM last_zero l JOIN calendar c ON c.position = l.z + 1
+WHERE l.latest_qty <> 0"""
+
+WAREHOUSE_CATEGORY_DAY_OVER_DAY_SQL = LEDGER + f"""
+, two AS (
+    SELECT *,
+           EXISTS (SELECT 1 FROM prev_snap p WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_prev,
+           EXISTS (SELECT 1 FROM latest_snap p WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_last
+    FROM active WHERE {NAMED} AND buying_category IS NOT NULL
+)
+SELECT warehouse, buying_category, {_four('prev_', 'is_prev')}, {_four('', 'is_last')}
+FROM two WHERE is_prev OR is_last GROUP BY warehouse, buying_category"""
+
+REFERENCE_SQL["sku_open_streak"] = SKU_OPEN_STREAK_SQL
+REFERENCE_SQL["warehouse_category_day_over_day"] = WAREHOUSE_CATEGORY_DAY_OVER_DAY_SQL

@@ -107,3 +107,9 @@ def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(c).alias("facet"), F.col(c).alias("value")) for c in ("product_type", "status", "sku")])))
     out = warehouses.unionByName(trend_facets)
     return out.distinct()
+
+
+def sku_open_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open trend SKUs with the number of consecutive non-zero snapshots."""
+    ctx = daily_context(spark, data_dir)
+    return tr.sku_open_streak(ctx.ledger, ctx.calendar)

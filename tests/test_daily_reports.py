@@ -181,3 +181,20 @@ def test_lines_of_unknown_files_add_no_snapshot(spark):
     ledger = ledger_from_lines(files, lines.unionByName(orphan), F1_AS_OF)
     assert ledger.count() == len(F1_ROWS) + 1
     assert [s.label for s in collect_calendar(ledger).snapshots] == ["30.01", "31.01", "01.02"]
+
+
+def test_open_streak(f1):
+    ledger, cal, _, _ = f1
+    out = {r.sku: (r.open_snapshots, r.open_since) for r in tr.sku_open_streak(ledger, cal).collect()}
+    assert out == {"1001": (3, "30.01"), "1002": (1, "01.02"), "1005": (1, "01.02"), "1011": (1, "01.02"),
+                   "1007": (1, "01.02"), "1003": (3, "30.01")}
+
+
+def test_warehouse_category_day_over_day(f1):
+    _, cal, active, _ = f1
+    out = {(r.warehouse, r.buying_category): (float(r.prev_loss_amount), float(r.loss_amount),
+                                               float(r.prev_found_amount), float(r.found_amount))
+           for r in summaries.warehouse_category_day_over_day(active, cal).collect()}
+    assert out[("0020", "Mobile")] == (36000, 52000, 0, 0)
+    assert out[("0030", "Computing")] == (0, 0, 16000, 24000)
+    assert ("none", "Home") not in out
