@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import io
 import posixpath
-import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
@@ -31,7 +30,6 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 #: Canonical raw-line columns produced from a count workbook.
 LINE_COLUMNS = ["warehouse", "sku", "description", "product_type", "buying_category",
@@ -50,10 +48,6 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
-
-
 def _number_text(raw: str) -> str:
     """Numbers as a spreadsheet program shows them: whole values without
     '.0', others in their shortest decimal form."""
@@ -66,6 +60,11 @@ def _number_text(raw: str) -> str:
     return repr(value)
 
 
+_M = "{" + _NS["m"] + "}"
+_ROW, _CELL, _VALUE, _INLINE, _TEXT = _M + "row", _M + "c", _M + "v", _M + "is", _M + "t"
+_DIGITS = "0123456789"
+
+
 def first_sheet_rows(data: bytes) -> dict[int, dict[int, str]]:
     """Cells of the workbook's first sheet as {row number: {column: text}}."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
@@ -78,30 +77,44 @@ def first_sheet_rows(data: bytes) -> dict[int, dict[int, str]]:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", _NS)]
+            shared = ["".join(t.text or "" for t in si.iter(_TEXT)) for si in sst]
         sheet = ET.fromstring(z.read(posixpath.normpath(sheet_path)))
     rows: dict[int, dict[int, str]] = {}
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        for cell in row.findall("m:c", _NS):
-            ref = _CELL_REF.match(cell.get("r", ""))
-            if ref is None:
+    columns: dict[str, int] = {}
+    for row in sheet.iter(_ROW):
+        cells: dict[int, str] = {}
+        row_number = row.get("r")
+        for cell in row:
+            if cell.tag != _CELL:
                 continue
+            ref = cell.get("r", "")
+            letters = ref.rstrip(_DIGITS)
+            if row_number is None:
+                row_number = ref[len(letters):]
+            col = columns.get(letters)
+            if col is None:
+                col = columns[letters] = _column_index(letters)
             kind = cell.get("t", "n")
-            value = cell.find("m:v", _NS)
             if kind == "inlineStr":
-                text = _text(cell.find("m:is", _NS)) if cell.find("m:is", _NS) is not None else None
-            elif value is None or value.text is None:
-                text = None
-            elif kind == "s":
-                text = shared[int(value.text)]
-            elif kind == "b":
-                text = "TRUE" if value.text == "1" else "FALSE"
-            elif kind in ("str", "e"):
-                text = value.text
+                node = cell.find(_INLINE)
+                text = "".join(t.text or "" for t in node.iter(_TEXT)) if node is not None else None
             else:
-                text = _number_text(value.text)
+                value = cell.find(_VALUE)
+                raw = None if value is None else value.text
+                if raw is None:
+                    text = None
+                elif kind == "s":
+                    text = shared[int(raw)]
+                elif kind == "b":
+                    text = "TRUE" if raw == "1" else "FALSE"
+                elif kind in ("str", "e"):
+                    text = raw
+                else:
+                    text = _number_text(raw)
             if text is not None:
-                rows.setdefault(int(ref.group(2)), {})[_column_index(ref.group(1))] = text
+                cells[col] = text
+        if cells and row_number:
+            rows.setdefault(int(row_number), {}).update(cells)
     return rows
 
 
@@ -147,12 +160,20 @@ def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield pd.DataFrame(out, columns=cols)
 
 
-def decode_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+def decode_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
+                     tasks: int | None = None) -> DataFrame:
     """All workbooks of ``folder`` decoded on the executors: one row per
-    sheet line plus one header row (row_no 1) per file."""
+    sheet line plus one header row (row_no 1) per file.
+
+    The file scan packs many small workbooks into one read split, which
+    would leave decoding (the expensive part) to a few tasks; the compressed
+    files are therefore spread over ``tasks`` partitions by path first.
+    """
     binary = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-              .option("recursiveFileLookup", "true").load(folder))
-    return binary.select("path", "modificationTime", "content").mapInPandas(_decode_partition, DECODED_SCHEMA)
+              .option("recursiveFileLookup", "true").load(folder)
+              .select("path", "modificationTime", "content"))
+    tasks = tasks or spark.sparkContext.defaultParallelism
+    return binary.repartition(tasks, "path").mapInPandas(_decode_partition, DECODED_SCHEMA)
 
 
 def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
@@ -168,7 +189,8 @@ def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
              .option("recursiveFileLookup", "true").load(folder).select("path").count())
     if found < min_files:
         raise ValueError(f"{folder}: found {found} workbook(s), at least {min_files} needed")
-    decoded = decode_workbooks(spark, folder, glob).withColumn("file_id", F.xxhash64("path"))
+    tasks = max(1, min(found, 4 * spark.sparkContext.defaultParallelism))
+    decoded = decode_workbooks(spark, folder, glob, tasks).withColumn("file_id", F.xxhash64("path"))
     files = (decoded.where(F.col("row_no") == 1)
              .select("file_id", "file_name", "warehouse_header", "headers", "uploaded_at"))
     lines = (decoded.where(F.col("row_no") > 1)
