@@ -9,9 +9,10 @@ LOSS, FOUND, RESOLVED, STABLE = "LOSS", "FOUND", "RESOLVED", "STABLE"
 
 
 def snapshot_delta(first_qty: Column, latest_qty: Column, single_snapshot: bool) -> Column:
-    """Change from the first to the latest snapshot; 0 when they coincide."""
+    """Change from the first to the latest snapshot; 0 when the calendar has a
+    single snapshot (first and latest are then the same report)."""
     if single_snapshot:
-        return (latest_qty - latest_qty)
+        return F.lit(0)
     return latest_qty - first_qty
 
 

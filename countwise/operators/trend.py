@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions.labels import classify_status
+from countwise.functions.labels import classify_status, snapshot_delta
 from countwise.operators.calendar import Calendar, filter_warehouses
 from countwise.schema import QTY_SUM_TYPE
 
@@ -72,7 +72,7 @@ def add_trend_measures(state: DataFrame, calendar: Calendar) -> DataFrame:
     n = max(len(calendar), 1)
     first = F.element_at("quantities", 1)
     latest = F.element_at("quantities", n)
-    delta = (latest - first) if len(calendar) > 1 else (latest - latest)
+    delta = snapshot_delta(first, latest, single_snapshot=len(calendar) <= 1)
     return (state
             .withColumn("first_qty", first)
             .withColumn("latest_qty", latest)
