@@ -66,9 +66,9 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def latest_snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the latest snapshot's active rows as a table named after it."""
-    ctx = daily_context(spark, data_dir)
+def _write_latest_extract(spark: SparkSession, data_dir: str, ctx) -> DataFrame:
+    """Write the latest snapshot's active rows to their own table (named after
+    the snapshot) and return the written table."""
     label = ctx.calendar.latest.label if ctx.calendar.latest else "none"
     path = os.path.join(job_folder(spark, "latest_extract", os.path.abspath(data_dir)),
                         f"snapshot_{safe_name(label)}")
@@ -76,15 +76,27 @@ def latest_snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*ctx.ledger.columns)
 
 
+def latest_snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the latest snapshot's active rows as a table named after it."""
+    return _write_latest_extract(spark, data_dir, daily_context(spark, data_dir))
+
+
 def daily_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the SKU summary, the trend with total and the top SKUs, named
-    after the latest snapshot; returns what was written."""
+    after the latest snapshot; returns what was written.
+
+    The latest snapshot's rows are written once as their own extract and
+    both latest-snapshot datasets are built from that table, so the line
+    table is scanned once for them (and once more for the trend, which needs
+    every snapshot).
+    """
     ctx = daily_context(spark, data_dir)
-    sku_summary = (summaries.watchlist_sku_summary(ctx.latest, DEFAULT_WATCHLIST)
+    latest = _write_latest_extract(spark, data_dir, ctx)
+    sku_summary = (summaries.watchlist_sku_summary(latest, DEFAULT_WATCHLIST)
                    .orderBy("product_type", F.col("net_amount").desc(), F.col("sku").asc_nulls_first(),
                             "description"))
     trend = tr.order_trend(tr.append_total(tr.sku_trend(ctx.ledger, ctx.calendar), ctx.calendar))
-    top = rankings.warehouse_top_skus(ctx.latest, 20)
+    top = rankings.warehouse_top_skus(latest, 20)
     label = ctx.calendar.latest.label if ctx.calendar.latest else ""
     root = job_folder(spark, "daily_bundle", os.path.abspath(data_dir))
     return write_report_bundle(spark, {"sku_summary": sku_summary, "trend": trend, "top_skus": top},
