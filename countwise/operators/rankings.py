@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countwise.operators.filters import FOUND, LOSS, filter_side
 from countwise.operators.summaries import category_amounts, total, warehouse_sku_totals
 
-LOSS, FOUND = "LOSS", "FOUND"
 
 def sku_tie_break() -> list[Column]:
     """Tie-break of every SKU ranking: ascending keys, nulls first, binary text order."""
@@ -53,7 +53,7 @@ def top_loss_skus(latest: DataFrame, n: int = 20) -> DataFrame:
     Candidates are admitted by quantity (loss_qty > 0), so SKUs without a
     value can still appear.
     """
-    cands = warehouse_sku_totals(latest).where(F.col("loss_qty") > 0)
+    cands = filter_side(warehouse_sku_totals(latest), LOSS, "loss_qty")
     ranked = _ranked_per_warehouse(cands, F.col("loss_amount"), n)
     return ranked.select("warehouse", "rank", "sku", "description", "product_type",
                          F.col("loss_qty").alias("qty"), F.col("loss_amount").alias("amount"))
@@ -62,7 +62,7 @@ def top_loss_skus(latest: DataFrame, n: int = 20) -> DataFrame:
 def top_found_skus(latest: DataFrame, n: int = 20) -> DataFrame:
     """Per named warehouse, the ``n`` SKUs with the most found value, reported
     as magnitudes.  A SKU may also be among the lost ones."""
-    cands = warehouse_sku_totals(latest).where(F.col("found_qty") < 0)
+    cands = filter_side(warehouse_sku_totals(latest), FOUND, "found_qty")
     ranked = _ranked_per_warehouse(cands, F.abs(F.col("found_amount")), n)
     return ranked.select("warehouse", "rank", "sku", "description", "product_type",
                          F.abs(F.col("found_qty")).alias("qty"),
@@ -75,8 +75,8 @@ def warehouse_top_skus(latest: DataFrame, n: int = 20) -> DataFrame:
     The per-warehouse SKU totals are computed once and shared by both sides.
     """
     totals = warehouse_sku_totals(latest)
-    loss = _ranked_per_warehouse(totals.where(F.col("loss_qty") > 0), F.col("loss_amount"), n)
-    found = _ranked_per_warehouse(totals.where(F.col("found_qty") < 0), F.abs(F.col("found_amount")), n)
+    loss = _ranked_per_warehouse(filter_side(totals, LOSS, "loss_qty"), F.col("loss_amount"), n)
+    found = _ranked_per_warehouse(filter_side(totals, FOUND, "found_qty"), F.abs(F.col("found_amount")), n)
     cols = ["warehouse", "rank", "sku", "description", "product_type"]
     stacked = (loss.select(F.lit(LOSS).alias("side"), *cols,
                            F.col("loss_qty").alias("qty"), F.col("loss_amount").alias("amount"))
@@ -91,7 +91,7 @@ def top_loss_skus_overall(latest: DataFrame, n: int = 20) -> DataFrame:
     ('none' included)."""
     totals = (latest.where(F.col("description").isNotNull() & F.col("product_type").isNotNull())
               .groupBy("sku", "description", "product_type")
-              .agg(total("loss_qty").alias("loss_qty"), total("loss_amount").alias("loss_amount"))
-              .where(F.col("loss_qty") > 0))
+              .agg(total("loss_qty").alias("loss_qty"), total("loss_amount").alias("loss_amount")))
+    totals = filter_side(totals, LOSS, "loss_qty")
     ranked = top_n(totals, [F.col("loss_amount").desc(), *sku_tie_break()], n)
     return ranked.select("rank", "sku", "description", "product_type", "loss_qty", "loss_amount")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from countwise.functions.labels import residual_side
 from countwise.functions.parsing import implied_price, number_or_zero, sku_key
+from countwise.operators.filters import any_nonzero
 from countwise.operators.ledger import join_file_table
 from countwise.schema import MONEY_TYPE, QTY_SUM_TYPE, QTY_TYPE, UNKNOWN_DESCRIPTION
 
@@ -112,13 +113,6 @@ def netted_positions(values: DataFrame, base_grain: str = "description") -> Data
     return net_position(resolve_attributes(joined))
 
 
-def any_nonzero(*columns: str) -> Column:
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | (F.col(c) != 0)
-    return cond
-
-
 RECONCILE_COLUMNS = ["run_id", "sku", "description", "final_price", "base_qty",
                      "other_qty", "net_qty", "residual_value"]
 

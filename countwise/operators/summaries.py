@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.operators.calendar import Calendar, is_snapshot, named
+from countwise.operators.filters import FOUND, LOSS, any_nonzero, side_condition, watch_match
 from countwise.schema import DEFAULT_WATCHLIST, MONEY_SUM_TYPE, QTY_SUM_TYPE
 
 def _type_of(measure: str):
@@ -45,12 +46,6 @@ def net_measures(where: Column | None = None) -> list[Column]:
             F.coalesce(F.sum(a), F.lit(0)).cast(MONEY_SUM_TYPE).alias("net_amount")]
 
 
-def watch_match(watchlist: list[str] = DEFAULT_WATCHLIST) -> Column:
-    """product_type equals a watch item after plain (locale-free) lower-casing,
-    without trimming: 'Tabletler ' and Turkish 'İ' spellings do not match."""
-    return F.lower(F.col("product_type")).isin([w.lower() for w in watchlist])
-
-
 def variance_totals(latest: DataFrame) -> DataFrame:
     """One row: the four measures over the latest rows, finds as magnitudes."""
     return latest.agg(*four_measures())
@@ -137,20 +132,20 @@ def watchlist_sku_summary(latest: DataFrame, watchlist: list[str] = DEFAULT_WATC
             .agg(total("loss_qty").alias("loss_qty"),
                  total("found_qty").alias("found_qty"),
                  *net_measures())
-            .where((F.col("loss_qty") != 0) | (F.col("found_qty") != 0) | (F.col("net_qty") != 0)))
+            .where(any_nonzero("loss_qty", "found_qty", "net_qty")))
 
 
 def category_amounts(latest: DataFrame) -> DataFrame:
     """Lost value (side LOSS) and found magnitude (side FOUND) per buying
     category.  Rows are admitted by amount, so a zero or null amount never
     admits a row.  One aggregate computes both sides."""
-    loss_in = F.col("loss_amount") > 0
-    found_in = F.col("found_amount") < 0
+    loss_in = side_condition(LOSS, "loss_amount")
+    found_in = side_condition(FOUND, "found_amount")
     sums = (latest.where(F.col("buying_category").isNotNull() & (loss_in | found_in))
             .groupBy("buying_category")
-            .agg(F.sum(F.when(loss_in, F.col("loss_amount"))).cast(MONEY_SUM_TYPE).alias("LOSS"),
-                 F.sum(F.when(found_in, -F.col("found_amount"))).cast(MONEY_SUM_TYPE).alias("FOUND")))
-    return (sums.unpivot("buying_category", ["LOSS", "FOUND"], "side", "amount")
+            .agg(F.sum(F.when(loss_in, F.col("loss_amount"))).cast(MONEY_SUM_TYPE).alias(LOSS),
+                 F.sum(F.when(found_in, -F.col("found_amount"))).cast(MONEY_SUM_TYPE).alias(FOUND)))
+    return (sums.unpivot("buying_category", [LOSS, FOUND], "side", "amount")
             .where(F.col("amount").isNotNull())
             .select("side", "buying_category", "amount"))
 

@@ -11,7 +11,7 @@ from countwise.functions import (
     compact_money, format_count, number_or_null, number_or_zero, sku_key, snapshot_date,
     snapshot_label, warehouse_code,
 )
-from countwise.operators.summaries import watch_match
+from countwise.operators.filters import watch_match
 from countwise.schema import DEFAULT_WATCHLIST, MONEY_TYPE
 
 
