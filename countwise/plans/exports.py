@@ -116,7 +116,7 @@ def export_reconciliations(files: DataFrame, lines: DataFrame, root: str) -> Dat
     """One dataset folder per run (``dataset=reconciliation_<run>_<dd_MM_yyyy>``)
     written by a single partitioned write; a rerun replaces only the runs it
     writes.  Rows keep the export order (residual value descending) inside
-    each dataset."""
+    each dataset, across its files in name order."""
     spark = files.sparkSession
     runs = (files.where(F.col("role") == rc.BASE)
             .groupBy("run_id").agg(F.to_date(F.min("uploaded_at")).alias("run_date"))
@@ -124,8 +124,11 @@ def export_reconciliations(files: DataFrame, lines: DataFrame, root: str) -> Dat
                                             F.lit("_"), date_stamp("run_date"))))
     detail = rc.reconcile(rc.recon_line_values(files, lines))
     out = detail.join(runs.select("run_id", "dataset"), "run_id")
-    (out.repartition("dataset")
-     .sortWithinPartitions("dataset", F.col("residual_value").desc(), F.col("sku").asc_nulls_first())
+    # Range partitioning keeps each dataset's rows in export order across
+    # output files and splits a very large run over several tasks.
+    order = [F.col("dataset"), F.col("residual_value").desc(), F.col("sku").asc_nulls_first()]
+    (out.repartitionByRange(*order)
+     .sortWithinPartitions(*order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset").parquet(root))
     written = (spark.read.parquet(root).groupBy("dataset").agg(F.count(F.lit(1)).alias("row_count")))
