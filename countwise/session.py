@@ -62,19 +62,39 @@ def apply_session_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Default task parallelism of the cluster behind ``spark``."""
+    sc = _context(spark)
+    if sc is not None:
+        return sc.defaultParallelism
+    return int(spark.conf.get("spark.default.parallelism", "8"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a folder every executor can reach.  Only
-    when it is unset (a local run or a test) does this create a private
-    folder and register it, so that checkpoints and job outputs still work.
+    when it is unset in local mode (a test or a laptop run) does this create a
+    private folder and register it; on a cluster an unset folder is an error,
+    because a machine-local folder is not visible to the executors.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc is not None:
+        root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if sc is None or not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage shared by all executors")
         root = tempfile.mkdtemp(prefix="countwise-")
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

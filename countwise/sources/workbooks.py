@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.schema import HEADER_TO_COLUMN, WAREHOUSE_KEYWORDS
+from countwise.session import parallelism
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -172,7 +173,7 @@ def decode_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
     binary = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
               .option("recursiveFileLookup", "true").load(folder)
               .select("path", "modificationTime", "content"))
-    tasks = tasks or spark.sparkContext.defaultParallelism
+    tasks = tasks or parallelism(spark)
     return binary.repartition(tasks, "path").mapInPandas(_decode_partition, DECODED_SCHEMA)
 
 
@@ -189,7 +190,7 @@ def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
              .option("recursiveFileLookup", "true").load(folder).select("path").count())
     if found < min_files:
         raise ValueError(f"{folder}: found {found} workbook(s), at least {min_files} needed")
-    tasks = max(1, min(found, 4 * spark.sparkContext.defaultParallelism))
+    tasks = max(1, min(found, 4 * parallelism(spark)))
     decoded = decode_workbooks(spark, folder, glob, tasks).withColumn("file_id", F.xxhash64("path"))
     files = (decoded.where(F.col("row_no") == 1)
              .select("file_id", "file_name", "warehouse_header", "headers", "uploaded_at"))
