@@ -198,3 +198,14 @@ def test_warehouse_category_day_over_day(f1):
     assert out[("0020", "Mobile")] == (36000, 52000, 0, 0)
     assert out[("0030", "Computing")] == (0, 0, 16000, 24000)
     assert ("none", "Home") not in out
+
+
+def test_trend_by_warehouse_equals_one_trend_per_warehouse(f1):
+    ledger, cal, active, _ = f1
+    together = tr.sku_trend(ledger, cal, by=("warehouse",)).drop("quantities")
+    warehouses = [r.warehouse for r in active.select("warehouse").distinct().collect()]
+    assert sorted(warehouses) == ["0020", "0030", "none"]
+    for w in warehouses:
+        alone = tr.sku_trend(ledger, cal, warehouses=[w]).drop("quantities").collect()
+        mine = together.where(F.col("warehouse") == w).drop("warehouse").collect()
+        assert sorted(map(tuple, alone)) == sorted(map(tuple, mine))
