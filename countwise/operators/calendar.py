@@ -73,6 +73,31 @@ class Calendar:
         return spark.createDataFrame(rows, "snapshot string, report_date date, position int")
 
 
+def collect_file_calendar(files: DataFrame, lines: DataFrame, as_of) -> tuple[Calendar, int]:
+    """The calendar of the ledger of ``lines`` and the size of the file table,
+    from one small job.
+
+    Only snapshots of files that have lines enter the calendar, as in
+    :func:`collect_calendar`, but the job reads just the file_id column of the
+    line table (reduced to distinct ids next to the scan) and never builds the
+    ledger.  The per-snapshot file counts it brings back (one row per report
+    day) also give the file table's row count, which decides whether that
+    table can be broadcast.
+    """
+    from countwise.operators.ledger import file_snapshots
+
+    snaps = file_snapshots(files.select("file_id", "file_name"), as_of)
+    used = lines.select("file_id").distinct().withColumn("_has_lines", F.lit(True))
+    rows = (snaps.join(used, "file_id", "left")
+            .groupBy("snapshot", "report_date")
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.max(F.coalesce("_has_lines", F.lit(False))).alias("has_lines"))
+            .collect())
+    file_count = sum(r.files for r in rows)
+    dated = sorted((r.report_date, r.snapshot) for r in rows if r.has_lines and r.snapshot is not None)
+    return Calendar(tuple(Snapshot(label, day) for day, label in dated)), file_count
+
+
 def collect_calendar(ledger: DataFrame) -> Calendar:
     """Run the calendar job and return its snapshots in order."""
     rows = (ledger.where(F.col("snapshot").isNotNull()).select("snapshot", "report_date").distinct()

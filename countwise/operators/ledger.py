@@ -26,13 +26,15 @@ MAX_BROADCAST_FILES = 2_000_000
 
 
 def join_file_table(lines: DataFrame, files: DataFrame, how: str = "left",
-                    max_rows: int = MAX_BROADCAST_FILES) -> DataFrame:
+                    max_rows: int = MAX_BROADCAST_FILES, file_count: int | None = None) -> DataFrame:
     """Join lines to their file's attributes on ``file_id``.
 
-    The file table's row count is checked first (a metadata-only count for
-    Parquet); it is broadcast only within ``max_rows``.
+    The file table's row count (``file_count`` when the caller already knows
+    it, otherwise a metadata-only count for Parquet) is checked first; the
+    table is broadcast only within ``max_rows``.
     """
-    small = files.count() <= max_rows
+    rows = files.count() if file_count is None else file_count
+    small = rows <= max_rows
     return lines.join(F.broadcast(files) if small else files, "file_id", how)
 
 
@@ -128,7 +130,7 @@ def parse_count_cells(lines: DataFrame) -> DataFrame:
 
 
 def ledger_from_lines(files: DataFrame, lines: DataFrame,
-                      as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+                      as_of: str | dt.date = DEFAULT_AS_OF, file_count: int | None = None) -> DataFrame:
     """The canonical ledger: one row per count line, nothing deduplicated.
 
     The file table is joined on ``file_id`` for the snapshot label and date;
@@ -137,7 +139,7 @@ def ledger_from_lines(files: DataFrame, lines: DataFrame,
     """
     snaps = file_snapshots(files.select("file_id", "file_name"), as_of).drop("file_name")
     parsed = parse_count_cells(lines)
-    joined = join_file_table(parsed, snaps, "left")
+    joined = join_file_table(parsed, snaps, "left", file_count=file_count)
     return split_amount(split_quantity(joined)).select(*LEDGER_COLUMNS)
 
 

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countwise.operators.calendar import Calendar, at_snapshot, collect_calendar, filter_warehouses
+from countwise.operators.calendar import (
+    Calendar, at_snapshot, collect_calendar, collect_file_calendar, filter_warehouses,
+)
 from countwise.operators.ledger import ledger_from_lines
 from countwise.schema import DEFAULT_AS_OF, LEDGER_COLUMNS
 from countwise.session import apply_session_conf
@@ -40,8 +42,9 @@ def daily_context(spark: SparkSession, data_dir: str, as_of: str | dt.date = DEF
                   warehouses: list[str] | None = None) -> DailyContext:
     apply_session_conf(spark)
     inputs = CountInputs.load(spark, data_dir)
-    ledger = ledger_from_lines(inputs.files, inputs.lines, as_of)
-    return DailyContext(ledger, collect_calendar(ledger), filter_warehouses(ledger, warehouses))
+    calendar, file_count = collect_file_calendar(inputs.files, inputs.lines, as_of)
+    ledger = ledger_from_lines(inputs.files, inputs.lines, as_of, file_count=file_count)
+    return DailyContext(ledger, calendar, filter_warehouses(ledger, warehouses))
 
 
 def context_from_ledger_table(spark: SparkSession, table_path: str,

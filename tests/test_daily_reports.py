@@ -209,3 +209,13 @@ def test_trend_by_warehouse_equals_one_trend_per_warehouse(f1):
         alone = tr.sku_trend(ledger, cal, warehouses=[w]).drop("quantities").collect()
         mine = together.where(F.col("warehouse") == w).drop("warehouse").collect()
         assert sorted(map(tuple, alone)) == sorted(map(tuple, mine))
+
+
+def test_file_calendar_matches_ledger_calendar(spark):
+    from countwise.operators.calendar import collect_file_calendar
+    files, lines = f1_tables(spark)
+    extra = spark.createDataFrame([(50, "02.02.xlsx", None, ["x"], dt.datetime(2024, 2, 2))], files.schema)
+    files = files.unionByName(extra)  # a file without lines adds no snapshot
+    cal, n = collect_file_calendar(files, lines, F1_AS_OF)
+    assert n == 4
+    assert cal == collect_calendar(ledger_from_lines(files, lines, F1_AS_OF))
