@@ -10,7 +10,7 @@ into partition pruning on report_date.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,8 +42,13 @@ def snapshot_calendar(ledger: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Snapshot:
+    """One report snapshot.  ``file_ids`` is the (smallest, largest) file_id
+    among its files when known: a range filter on it reaches the line-table
+    scan, where Parquet statistics skip row groups of other reports."""
+
     label: str
     report_date: dt.date
+    file_ids: tuple[int, int] | None = field(default=None, compare=False)
 
 
 @dataclass(frozen=True)
@@ -82,20 +87,24 @@ def collect_file_calendar(files: DataFrame, lines: DataFrame, as_of) -> tuple[Ca
     line table (reduced to distinct ids next to the scan) and never builds the
     ledger.  The per-snapshot file counts it brings back (one row per report
     day) also give the file table's row count, which decides whether that
-    table can be broadcast.
+    table can be broadcast, and each snapshot's file_id range.
     """
     from countwise.operators.ledger import file_snapshots
 
     snaps = file_snapshots(files.select("file_id", "file_name"), as_of)
     used = lines.select("file_id").distinct().withColumn("_has_lines", F.lit(True))
+    with_lines = F.col("_has_lines").isNotNull()
     rows = (snaps.join(used, "file_id", "left")
             .groupBy("snapshot", "report_date")
             .agg(F.count(F.lit(1)).alias("files"),
-                 F.max(F.coalesce("_has_lines", F.lit(False))).alias("has_lines"))
+                 F.max(with_lines).alias("has_lines"),
+                 F.min(F.when(with_lines, F.col("file_id"))).alias("lo"),
+                 F.max(F.when(with_lines, F.col("file_id"))).alias("hi"))
             .collect())
     file_count = sum(r.files for r in rows)
-    dated = sorted((r.report_date, r.snapshot) for r in rows if r.has_lines and r.snapshot is not None)
-    return Calendar(tuple(Snapshot(label, day) for day, label in dated)), file_count
+    dated = sorted((r.report_date, r.snapshot, r.lo, r.hi) for r in rows
+                   if r.has_lines and r.snapshot is not None)
+    return Calendar(tuple(Snapshot(label, day, (lo, hi)) for day, label, lo, hi in dated)), file_count
 
 
 def collect_calendar(ledger: DataFrame) -> Calendar:
@@ -106,10 +115,18 @@ def collect_calendar(ledger: DataFrame) -> Calendar:
 
 
 def is_snapshot(snap: Snapshot | None) -> Column:
-    """Predicate selecting one snapshot; false for a missing one."""
+    """Predicate selecting one snapshot; false for a missing one.
+
+    When the snapshot's file_id range is known it is added as well: it never
+    changes the rows selected (every line of the snapshot lies in the range)
+    but is pushed into the line-table scan for row-group skipping.
+    """
     if snap is None:
         return F.lit(False)
-    return (F.col("snapshot") == F.lit(snap.label)) & (F.col("report_date") == F.lit(snap.report_date))
+    cond = (F.col("snapshot") == F.lit(snap.label)) & (F.col("report_date") == F.lit(snap.report_date))
+    if snap.file_ids is not None:
+        cond = cond & F.col("file_id").between(F.lit(snap.file_ids[0]), F.lit(snap.file_ids[1]))
+    return cond
 
 
 def at_snapshot(df: DataFrame, snap: Snapshot | None) -> DataFrame:

@@ -38,3 +38,5 @@ def test_ledger_join_is_broadcast(spark):
     plan = _plan(daily.variance_totals(spark, os.path.join(data_root(), "sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "count_lines.parquet" in plan and "PushedFilters" in plan
+    # The latest snapshot's file_id range reaches the line-table scan.
+    assert "GreaterThanOrEqual(file_id," in plan and "LessThanOrEqual(file_id," in plan
