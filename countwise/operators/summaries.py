@@ -14,6 +14,7 @@ from countwise.operators.calendar import Calendar, is_snapshot, named
 from countwise.operators.filters import FOUND, LOSS, any_nonzero, side_condition, watch_match
 from countwise.schema import DEFAULT_WATCHLIST, MONEY_SUM_TYPE, QTY_SUM_TYPE
 
+
 def _type_of(measure: str):
     return QTY_SUM_TYPE if measure.endswith("qty") else MONEY_SUM_TYPE
 
