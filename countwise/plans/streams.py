@@ -19,7 +19,7 @@ from countwise.schema import DEFAULT_AS_OF
 from countwise.session import apply_session_conf, job_folder
 from countwise.sources.tables import read_table
 from countwise.streaming import ledger as sl
-from countwise.streaming.reconcile import run_reconcile_stream
+from countwise.streaming.reconcile import read_detail, run_reconcile_stream
 
 
 def _run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -80,5 +80,4 @@ def streaming_reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = sl.recon_line_stream(spark, data_dir, "recon_lines.parquet")
     out = os.path.join(root, "detail")
     run_reconcile_stream(lines, files, os.path.join(root, "landed"), out, os.path.join(root, "checkpoint"))
-    return spark.read.parquet(out).select("run_id", "sku", "description", "final_price", "base_qty",
-                                          "other_qty", "net_qty", "residual_value")
+    return read_detail(spark, out)

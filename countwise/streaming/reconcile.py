@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 
 from countwise.operators import reconcile as rc
 
+#: Columns of the streamed reconciliation detail (run_id is the partition
+#: folder); fixed so that output without any ready run still reads back.
+DETAIL_SCHEMA = ("run_id bigint, sku string, description string, final_price double, "
+                 "base_qty decimal(28,3), other_qty decimal(28,3), net_qty decimal(28,3), "
+                 "residual_value double")
+
 
 def reconcile_batch(batch: DataFrame, batch_id: int, files: DataFrame,
                     landed_path: str, out_path: str) -> None:
@@ -42,6 +48,12 @@ def reconcile_batch(batch: DataFrame, batch_id: int, files: DataFrame,
      .partitionBy("run_id").parquet(out_path))
 
 
+def read_detail(spark, out_path: str) -> DataFrame:
+    """The reconciliation detail written so far (empty before any run has
+    both a base and an other file)."""
+    return spark.read.schema(DETAIL_SCHEMA).parquet(out_path).select(*rc.RECONCILE_COLUMNS)
+
+
 def run_reconcile_stream(lines: DataFrame, files: DataFrame, landed_path: str,
                          out_path: str, checkpoint: str) -> None:
     """Process every reconciliation line file available now."""

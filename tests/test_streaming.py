@@ -81,3 +81,57 @@ def test_snapshot_totals_stream_updates_late_snapshots(spark, landing):
                 .agg(F.count(F.lit(1)).alias("line_count"),
                      *four_measures()))
     assert _rows(spark.read.parquet(out).select(*expected.columns)) == _rows(expected)
+
+
+def test_latest_totals_and_file_progress_across_restarts(spark, landing):
+    files, lines, pdf, folder = landing
+    work = tempfile.mkdtemp(prefix="progress-stream-")
+
+    def run():
+        stream = sl.ledger_stream(sl.line_stream(spark, folder, max_files_per_trigger=1), files, F1_AS_OF)
+        sl.run_complete(sl.all_snapshot_totals_stream(stream), os.path.join(work, "latest"),
+                        os.path.join(work, "cp-latest"), finish=sl.latest_of)
+        sl.run_complete(sl.file_progress_stream(sl.line_stream(spark, folder, max_files_per_trigger=1)),
+                        os.path.join(work, "progress"), os.path.join(work, "cp-progress"),
+                        finish=lambda b: sl.with_file_details(b, files, F1_AS_OF))
+
+    _land(pdf.iloc[:6], folder, "000.parquet")
+    run()
+    first = spark.read.parquet(os.path.join(work, "latest")).collect()
+    assert [r.snapshot for r in first] == ["30.01"]
+    _land(pdf.iloc[6:], folder, "001.parquet")
+    run()
+    latest = spark.read.parquet(os.path.join(work, "latest")).collect()
+    assert [(r.snapshot, float(r.loss_qty), float(r.found_amount)) for r in latest] == [("01.02", 15, 36800)]
+    progress = {r.file_id: (r.line_count, r.upload_lag_days)
+                for r in spark.read.parquet(os.path.join(work, "progress")).collect()}
+    assert progress == {1: (6, 2), 2: (3, 1), 3: (12, 0)}
+
+
+def test_reconcile_stream_matches_batch_for_complete_runs(spark):
+    from countwise.operators import reconcile as rc
+    from countwise.streaming.reconcile import read_detail, run_reconcile_stream
+    from tests.fixtures import f2_tables
+
+    files, lines = f2_tables(spark)
+    pdf = lines.toPandas()
+    folder = tempfile.mkdtemp(prefix="recon-landing-")
+    work = tempfile.mkdtemp(prefix="recon-stream-")
+    out, landed, cp = os.path.join(work, "out"), os.path.join(work, "landed"), os.path.join(work, "cp")
+
+    def run():
+        stream = sl.recon_line_stream(spark, folder, max_files_per_trigger=1)
+        run_reconcile_stream(stream, files, landed, out, cp)
+
+    # The base file lands alone first: the run is not reconciled yet.
+    _land(pdf[pdf.file_id == 10], folder, "000.parquet")
+    run()
+    assert read_detail(spark, out).count() == 0
+    _land(pdf[pdf.file_id == 11], folder, "001.parquet")
+    run()
+    partial = rc.reconcile(rc.recon_line_values(files, lines.where("file_id IN (10, 11)")))
+    assert _rows(read_detail(spark, out)) == _rows(partial)
+    _land(pdf[pdf.file_id == 12], folder, "002.parquet")
+    run()
+    full = rc.reconcile(rc.recon_line_values(files, lines))
+    assert _rows(read_detail(spark, out)) == _rows(full)
