@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countwise.operators.ledger import file_snapshots, ledger_from_lines, write_ledger
-from countwise.schema import DEFAULT_AS_OF, LEDGER_COLUMNS
+from countwise.schema import DEFAULT_AS_OF, LEDGER_COLUMNS, LEDGER_SCHEMA
 
 
 def touched_report_dates(files: DataFrame, since: str | dt.datetime,
@@ -46,7 +46,7 @@ def refresh_ledger(files: DataFrame, lines: DataFrame, table_path: str,
      .partitionBy("report_date")
      .parquet(table_path))
     file_counts = touched_files.groupBy("report_date").agg(F.count(F.lit(1)).alias("file_count"))
-    line_counts = (spark.read.parquet(table_path).where(in_touched)
+    line_counts = (read_ledger(spark, table_path).where(in_touched)
                    .groupBy("report_date").agg(F.count(F.lit(1)).alias("line_count")))
     return (file_counts.join(line_counts, "report_date", "left")
             .select("report_date", "file_count",
@@ -55,7 +55,7 @@ def refresh_ledger(files: DataFrame, lines: DataFrame, table_path: str,
 
 def read_ledger(spark, table_path: str) -> DataFrame:
     """The stored ledger in canonical column order."""
-    return spark.read.parquet(table_path).select(*LEDGER_COLUMNS)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(table_path).select(*LEDGER_COLUMNS)
 
 
 __all__ = ["touched_report_dates", "refresh_ledger", "read_ledger", "write_ledger"]

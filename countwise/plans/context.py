@@ -11,7 +11,8 @@ from countwise.operators.calendar import (
     Calendar, at_snapshot, collect_calendar, collect_file_calendar, filter_warehouses,
 )
 from countwise.operators.ledger import ledger_from_lines
-from countwise.schema import DEFAULT_AS_OF, LEDGER_COLUMNS
+from countwise.operators.refresh import read_ledger
+from countwise.schema import DEFAULT_AS_OF
 from countwise.session import apply_session_conf
 from countwise.sources.tables import CountInputs
 
@@ -57,5 +58,5 @@ def context_from_ledger_table(spark: SparkSession, table_path: str,
     scan to one or two date partitions instead of the whole history.
     """
     apply_session_conf(spark)
-    ledger = spark.read.parquet(table_path).select(*LEDGER_COLUMNS)
+    ledger = read_ledger(spark, table_path)
     return DailyContext(ledger, collect_calendar(ledger), filter_warehouses(ledger, warehouses))

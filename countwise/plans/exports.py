@@ -18,7 +18,7 @@ from countwise.operators import rankings, reconcile as rc, summaries, trend as t
 from countwise.operators.ledger import check_headers, ledger_from_lines, write_ledger
 from countwise.operators.refresh import read_ledger, refresh_ledger
 from countwise.plans.context import daily_context
-from countwise.schema import DEFAULT_AS_OF, DEFAULT_WATCHLIST
+from countwise.schema import DEFAULT_AS_OF, DEFAULT_WATCHLIST, LEDGER_COLUMNS, LEDGER_SCHEMA
 from countwise.session import apply_session_conf, job_folder
 from countwise.sinks.datasets import safe_name, write_report_bundle
 from countwise.sources.tables import CountInputs, ReconInputs
@@ -73,7 +73,7 @@ def _write_latest_extract(spark: SparkSession, data_dir: str, ctx) -> DataFrame:
     path = os.path.join(job_folder(spark, "latest_extract", os.path.abspath(data_dir)),
                         f"snapshot_{safe_name(label)}")
     ctx.latest.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*ctx.ledger.columns)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
 
 
 def latest_snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:

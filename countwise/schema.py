@@ -121,5 +121,26 @@ LEDGER_COLUMNS = [
     "amount", "loss_qty", "found_qty", "loss_amount", "found_amount",
 ]
 
+# Schema of the canonical ledger, used to read stored ledgers back (an empty
+# partitioned table has no data files to infer it from).
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("row_no", T.LongType()),
+    T.StructField("snapshot", T.StringType()),
+    T.StructField("report_date", T.DateType()),
+    T.StructField("warehouse", T.StringType()),
+    T.StructField("sku", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("product_type", T.StringType()),
+    T.StructField("buying_category", T.StringType()),
+    T.StructField("qty", QTY_TYPE),
+    T.StructField("unit_price", MONEY_TYPE),
+    T.StructField("amount", MONEY_TYPE),
+    T.StructField("loss_qty", QTY_TYPE),
+    T.StructField("found_qty", QTY_TYPE),
+    T.StructField("loss_amount", MONEY_TYPE),
+    T.StructField("found_amount", MONEY_TYPE),
+])
+
 # The four split measures every summary reports.
 MEASURES = ["loss_qty", "loss_amount", "found_qty", "found_amount"]

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from countwise.operators.calendar import selectable
 from countwise.operators.ledger import file_snapshots, ledger_from_lines
 from countwise.operators.summaries import four_measures
-from countwise.schema import COUNT_LINE_SCHEMA, DEFAULT_AS_OF, LEDGER_COLUMNS, RECON_LINE_SCHEMA
+from countwise.schema import COUNT_LINE_SCHEMA, DEFAULT_AS_OF, LEDGER_COLUMNS, LEDGER_SCHEMA, RECON_LINE_SCHEMA
 
 
 def line_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -58,7 +58,7 @@ def append_ledger(ledger: DataFrame, table_path: str, checkpoint: str,
 def read_streamed_ledger(spark: SparkSession, table_path: str) -> DataFrame:
     """The committed rows of a streamed ledger table (the metadata log hides
     files of uncommitted batches)."""
-    return spark.read.parquet(table_path).select(*LEDGER_COLUMNS)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(table_path).select(*LEDGER_COLUMNS)
 
 
 def build_ledger_stream(spark: SparkSession, source_dir: str, files: DataFrame, table_path: str,

@@ -101,3 +101,11 @@ def test_reconciliation_export_round_trip(spark):
     assert _rows(written.select(*expected.columns)) == _rows(expected)
     values = [r.residual_value for r in written.collect()]
     assert values == sorted(values, reverse=True)
+
+
+def test_empty_ledger_reads_back(spark):
+    files, lines = f1_tables(spark)
+    path = os.path.join(tempfile.mkdtemp(prefix="ledger-"), "t")
+    write_ledger(ledger_from_lines(files, lines.where(F.lit(False)), F1_AS_OF), path)
+    empty = read_ledger(spark, path)
+    assert empty.count() == 0 and empty.columns[:4] == ["file_id", "row_no", "snapshot", "report_date"]
