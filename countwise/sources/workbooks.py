@@ -216,8 +216,6 @@ def encode_workbook(headers: list[str], rows: list[list], inline_strings: bool =
         return name
 
     def cell(ref: str, value) -> str:
-        if value is None:
-            return ""
         if isinstance(value, (int, float)) and not isinstance(value, bool):
             return f'<c r="{ref}"><v>{value}</v></c>'
         text = escape(str(value))
@@ -227,10 +225,12 @@ def encode_workbook(headers: list[str], rows: list[list], inline_strings: bool =
         return f'<c r="{ref}" t="s"><v>{idx}</v></c>'
 
     def sheet_xml(all_rows: list[list], numbers: list[int] | None = None) -> str:
-        body = []
         numbers = numbers or list(range(1, len(all_rows) + 1))
+        width = max((len(r) for r in all_rows), default=0)
+        letters = [col_name(c) for c in range(width)]
+        body = []
         for r, values in zip(numbers, all_rows):
-            cells = "".join(cell(f"{col_name(c)}{r}", v) for c, v in enumerate(values))
+            cells = "".join(cell(f"{letters[c]}{r}", v) for c, v in enumerate(values) if v is not None)
             body.append(f'<row r="{r}">{cells}</row>')
         return ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                 f'<worksheet xmlns="{_NS["m"]}"><sheetData>{"".join(body)}</sheetData></worksheet>')
