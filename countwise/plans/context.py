@@ -27,23 +27,35 @@ class DailyContext:
     """
 
     ledger: DataFrame
-    calendar: Calendar
+    calendar: Calendar | None
     active: DataFrame
 
+    def _calendar(self) -> Calendar:
+        if self.calendar is None:
+            raise ValueError("this context was built without its calendar")
+        return self.calendar
+
     @property
     def latest(self) -> DataFrame:
-        return at_snapshot(self.active, self.calendar.latest)
+        return at_snapshot(self.active, self._calendar().latest)
 
     @property
     def previous(self) -> DataFrame:
-        return at_snapshot(self.active, self.calendar.previous)
+        return at_snapshot(self.active, self._calendar().previous)
 
 
 def daily_context(spark: SparkSession, data_dir: str, as_of: str | dt.date = DEFAULT_AS_OF,
-                  warehouses: list[str] | None = None) -> DailyContext:
+                  warehouses: list[str] | None = None, with_calendar: bool = True) -> DailyContext:
+    """Ledger, calendar and active view of the count tables in ``data_dir``.
+
+    Reports over every snapshot pass ``with_calendar=False`` and skip the
+    calendar job (the file table's size is then read from its metadata).
+    """
     apply_session_conf(spark)
     inputs = CountInputs.load(spark, data_dir)
-    calendar, file_count = collect_file_calendar(inputs.files, inputs.lines, as_of)
+    calendar, file_count = None, None
+    if with_calendar:
+        calendar, file_count = collect_file_calendar(inputs.files, inputs.lines, as_of)
     ledger = ledger_from_lines(inputs.files, inputs.lines, as_of, file_count=file_count)
     return DailyContext(ledger, calendar, filter_warehouses(ledger, warehouses))
 

@@ -39,7 +39,7 @@ def warehouse_summary_formatted(spark: SparkSession, data_dir: str) -> DataFrame
 
 def watchlist_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watched type spelling and snapshot: net and split variance."""
-    return summaries.watchlist_series(daily_context(spark, data_dir).active, DEFAULT_WATCHLIST)
+    return summaries.watchlist_series(daily_context(spark, data_dir, with_calendar=False).active, DEFAULT_WATCHLIST)
 
 
 def watchlist_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +67,12 @@ def warehouse_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_snapshot_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split and net measures per named warehouse and snapshot."""
-    return summaries.warehouse_snapshot_series(daily_context(spark, data_dir).active)
+    return summaries.warehouse_snapshot_series(daily_context(spark, data_dir, with_calendar=False).active)
 
 
 def category_snapshot_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, found and net value per buying category and snapshot."""
-    return summaries.category_snapshot_series(daily_context(spark, data_dir).active)
+    return summaries.category_snapshot_series(daily_context(spark, data_dir, with_calendar=False).active)
 
 
 def category_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def sku_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw product-type spellings each watch item catches."""
-    return q.watchlist_type_variants(daily_context(spark, data_dir).active)
+    return q.watchlist_type_variants(daily_context(spark, data_dir, with_calendar=False).active)
 
 
 def snapshot_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +70,4 @@ def reupload_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_attribute_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs whose description or product type varies across lines."""
-    return q.sku_attribute_variants(daily_context(spark, data_dir).active)
+    return q.sku_attribute_variants(daily_context(spark, data_dir, with_calendar=False).active)
