@@ -73,3 +73,38 @@ def test_net_stage_is_base_plus_other(spark, lines):
     for r in netted:
         assert r.net_qty == r.base_qty + r.other_qty
         assert r.residual_value >= 0
+
+
+ROW = st.tuples(st.integers(2, 5), st.sampled_from(["a", "b", None]), st.sampled_from(["a", "b", None]))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(ROW, min_size=1, max_size=6), min_size=2, max_size=6),
+       st.lists(st.booleans(), min_size=6, max_size=6))
+def test_reupload_candidates_match_brute_force(spark, contents, same_label):
+    from countwise.operators import quality
+
+    # Made-up files: two snapshot labels, contents drawn from a tiny alphabet
+    # (so equal sets are common), lines repeated at random.
+    names = [("01.02" if same_label[i] else "02.02") + f" v{i}.xlsx" for i in range(len(contents))]
+    files = spark.createDataFrame(
+        [(i + 1, names[i], "Depo", ["Depo"], dt.datetime(2025, 2, 3, i)) for i in range(len(contents))],
+        "file_id bigint, file_name string, warehouse_header string, headers array<string>, uploaded_at timestamp")
+    rows = [(i + 1, row_no, wh, sku, "d", "t", "c", "1", "1", "1", dt.datetime(2025, 2, 3))
+            for i, content in enumerate(contents) for row_no, wh, sku in content]
+    lines = spark.createDataFrame(rows, "file_id bigint, row_no bigint, warehouse string, sku string, "
+                                        "description string, product_type string, buying_category string, "
+                                        "qty string, unit_price string, amount string, loaded_at timestamp")
+    got = sorted((r.file_id, r.original_file_id) for r in quality.reupload_candidates(files, lines).collect())
+
+    # Brute force: equal snapshot and equal set of distinct lines.
+    def content_of(i):
+        return frozenset(c for c in contents[i])
+    expected = []
+    for i in range(len(contents)):
+        group = [j for j in range(len(contents))
+                 if names[j][:5] == names[i][:5] and content_of(j) == content_of(i)]
+        original = min(group)  # upload times rise with the index
+        if len(group) > 1 and original != i:
+            expected.append((i + 1, original + 1))
+    assert got == sorted(expected)
