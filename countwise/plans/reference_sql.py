@@ -218,8 +218,10 @@ WATCHLIST_DAY_OVER_DAY_SQL = LEDGER + f"""
 , items AS ({_WATCH_ITEMS})
 , two AS (
     SELECT *, {_plain_lower('product_type')} AS k,
-           EXISTS (SELECT 1 FROM prev_snap p WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_prev,
-           EXISTS (SELECT 1 FROM latest_snap p WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_last
+           EXISTS (SELECT 1 FROM prev_snap p
+                   WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_prev,
+           EXISTS (SELECT 1 FROM latest_snap p
+                   WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_last
     FROM active WHERE {WATCH_MATCH}
 ), sums AS (
     SELECT k, {_four('prev_', 'is_prev')}, {_four('', 'is_last')} FROM two GROUP BY k
@@ -236,8 +238,10 @@ def _day_over_day(key_expr: str, key_name: str, where: str) -> str:
     return LEDGER + f"""
 , two AS (
     SELECT *, {key_expr} AS {key_name},
-           EXISTS (SELECT 1 FROM prev_snap p WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_prev,
-           EXISTS (SELECT 1 FROM latest_snap p WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_last
+           EXISTS (SELECT 1 FROM prev_snap p
+                   WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_prev,
+           EXISTS (SELECT 1 FROM latest_snap p
+                   WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_last
     FROM active WHERE {where}
 )
 SELECT {key_name}, {_four('prev_', 'is_prev')}, {_four('', 'is_last')}
@@ -729,8 +733,10 @@ WHERE l.latest_qty <> 0"""
 WAREHOUSE_CATEGORY_DAY_OVER_DAY_SQL = LEDGER + f"""
 , two AS (
     SELECT *,
-           EXISTS (SELECT 1 FROM prev_snap p WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_prev,
-           EXISTS (SELECT 1 FROM latest_snap p WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_last
+           EXISTS (SELECT 1 FROM prev_snap p
+                   WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_prev,
+           EXISTS (SELECT 1 FROM latest_snap p
+                   WHERE p.snapshot = active.snapshot AND p.report_date = active.report_date) AS is_last
     FROM active WHERE {NAMED} AND buying_category IS NOT NULL
 )
 SELECT warehouse, buying_category, {_four('prev_', 'is_prev')}, {_four('', 'is_last')}
