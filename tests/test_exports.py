@@ -109,3 +109,24 @@ def test_empty_ledger_reads_back(spark):
     write_ledger(ledger_from_lines(files, lines.where(F.lit(False)), F1_AS_OF), path)
     empty = read_ledger(spark, path)
     assert empty.count() == 0 and empty.columns[:4] == ["file_id", "row_no", "snapshot", "report_date"]
+
+
+def test_reports_from_the_stored_ledger_prune_partitions(spark):
+    import contextlib
+    import io
+
+    from countwise.plans.context import context_from_ledger_table
+
+    files, lines = f1_tables(spark)
+    ledger = ledger_from_lines(files, lines, F1_AS_OF)
+    path = os.path.join(tempfile.mkdtemp(prefix="ledger-"), "t")
+    write_ledger(ledger, path)
+    ctx = context_from_ledger_table(spark, path)
+    assert [s.label for s in ctx.calendar.snapshots] == ["30.01", "31.01", "01.02"]
+    totals = summaries.variance_totals(ctx.latest)
+    assert [float(v) for v in totals.collect()[0]] == [15, 100300, 7, 36800]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        totals.explain("formatted")
+    assert "PartitionFilters: [isnotnull(report_date" in buf.getvalue()
+    assert "2024-02-01" in buf.getvalue()
