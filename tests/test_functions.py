@@ -70,3 +70,11 @@ def test_compact_money(spark):
 def test_format_count(spark):
     got = _values(spark, [Decimal("2.5"), Decimal("1234567.5")], format_count, "decimal(28,3)")
     assert got == ["2", "1,234,568"]
+
+
+def test_date_stamp(spark):
+    from countwise.functions import date_stamp
+    got = _values(spark, [dt.date(2025, 1, 18)], date_stamp, "date")
+    assert got == ["18_01_2025"]
+    today = spark.range(1).select(date_stamp().alias("d")).collect()[0].d
+    assert today == dt.date.today().strftime("%d_%m_%Y")
