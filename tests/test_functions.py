@@ -76,5 +76,5 @@ def test_date_stamp(spark):
     from countwise.functions import date_stamp
     got = _values(spark, [dt.date(2025, 1, 18)], date_stamp, "date")
     assert got == ["18_01_2025"]
-    today = spark.range(1).select(date_stamp().alias("d")).collect()[0].d
-    assert today == dt.date.today().strftime("%d_%m_%Y")
+    row = spark.range(1).select(date_stamp().alias("d"), F.current_date().alias("today")).collect()[0]
+    assert row.d == row.today.strftime("%d_%m_%Y")
