@@ -33,6 +33,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, then list the jobs or run one."""
     parser = argparse.ArgumentParser(prog="countwise", description="Run a stock-count variance report.")
     parser.add_argument("job", nargs="?", help="report job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")

@@ -34,10 +34,12 @@ def top_categories(latest: DataFrame, side: str, n: int = 10) -> DataFrame:
 
 
 def top_loss_categories(latest: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` buying categories with the most lost value."""
     return top_categories(latest, LOSS, n)
 
 
 def top_found_categories(latest: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` buying categories with the most found value (as magnitudes)."""
     return top_categories(latest, FOUND, n)
 
 

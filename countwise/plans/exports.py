@@ -28,6 +28,7 @@ DEFAULT_SINCE = "2025-01-15 00:00:00"
 
 
 def ledger_table_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the stored ledger built from the tables in ``data_dir``."""
     return job_folder(spark, "ledger", os.path.abspath(data_dir))
 
 

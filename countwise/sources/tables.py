@@ -16,6 +16,7 @@ from countwise.schema import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
