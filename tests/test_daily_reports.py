@@ -219,3 +219,16 @@ def test_file_calendar_matches_ledger_calendar(spark):
     cal, n = collect_file_calendar(files, lines, F1_AS_OF)
     assert n == 4
     assert cal == collect_calendar(ledger_from_lines(files, lines, F1_AS_OF))
+
+
+def test_warehouse_snapshot_gaps(f1):
+    _, cal, active, _ = f1
+    gaps = sorted((r.warehouse, r.snapshot) for r in tr.warehouse_snapshot_gaps(active, cal).collect())
+    assert gaps == [("none", "30.01"), ("none", "31.01")]
+
+
+def test_trend_facets(f1):
+    ledger, cal, _, _ = f1
+    trend = tr.sku_trend(ledger, cal).collect()
+    assert {r.status for r in trend} == {"LOSS", "FOUND", "STABLE", "RESOLVED"}
+    assert sorted(r.sku for r in trend) == ["1001", "1002", "1003", "1004", "1005", "1007", "1011"]
