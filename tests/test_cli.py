@@ -22,3 +22,10 @@ def test_runs_a_job_and_writes_csv(spark):
                  "--master", "local[2]"]) == 0
     rows = spark.read.option("header", True).csv(out).collect()
     assert len(rows) == 1 and set(rows[0].asDict()) == {"loss_qty", "loss_amount", "found_qty", "found_amount"}
+
+
+def test_unknown_job_is_rejected(capsys):
+    import pytest
+    with pytest.raises(SystemExit):
+        main(["no_such_report", "/nowhere"])
+    assert "unknown job" in capsys.readouterr().err
