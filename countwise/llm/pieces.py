@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import codecs
 import functools
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁"
 
@@ -30,8 +32,8 @@ codecs.register_error("one mark a byte", lambda error: ("\ufffd", error.start +
 
 class PieceModel(dict):
     """A merge-type vocabulary, in which each character of a piece is a piece.
-    As a dict it maps words to their token ids (32-bit integers as bytes) and
-    fills itself on first use."""
+    As a dict it maps words, without the space before them, to their token ids
+    (32-bit integers as bytes) and fills itself on first use."""
 
     def __init__(self, model: bytes) -> None:
         super().__init__()
@@ -48,13 +50,19 @@ class PieceModel(dict):
         self.longest = max(map(len, self.ids))
         self.splits = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.fits: dict[int, bool] = {}
+        #: Pieces that merging can reach.
+        self.whole = {p: i for p, i in self.ids.items() if self.merge(p) == [p]}
         self.automaton = ahocorasick.Automaton()
-        for piece, i in self.ids.items():
-            if self.merge(piece) == [piece]:
-                self.automaton.add_word(piece, i)
+        for piece, i in self.whole.items():
+            self.automaton.add_word(piece, i)
         #: The next shorter token that starts the same way, or -1.
         self.shorter = {i: self.match(p[:-1]) for p, i in self.ids.items()}
+        self.lengths = {i: len(p) for i, p in self.texts.items()}
         self.prefixed = library.normalize("a") != "a"
+        spec = ModelProto.FromString(model).normalizer_spec
+        #: Spaces are marked and nothing else changes, so words can be read off the text.
+        self.plain = (self.splits and spec.add_dummy_prefix and spec.escape_whitespaces
+                      and not spec.remove_extra_whitespaces and not spec.precompiled_charsmap)
         self.output = [bytes([int(p[1:-1], 16)]) if library.is_byte(i) else b"" if library.is_control(i)
                        else library.decode([i]).encode() if library.is_unknown(i)
                        else p.replace(SPACE, " ").encode() for i, p in kinds]
@@ -77,10 +85,13 @@ class PieceModel(dict):
 
     def match(self, text: str) -> int:
         """The token of the longest match at the start of ``text``, or -1."""
-        length = self.automaton.longest_prefix(text)
-        while length and not self.automaton.exists(text[:length]):
+        length, whole = self.automaton.longest_prefix(text), self.whole
+        while length:
+            token = whole.get(text[:length])
+            if token is not None:
+                return token
             length -= 1
-        return self.ids[text[:length]] if length else -1
+        return -1
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their joined text is merged."""
@@ -90,7 +101,7 @@ class PieceModel(dict):
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of normalised text, in time linear in its length."""
-        match, shorter, fits, size, texts = self.match, self.shorter, self.fits, self.size, self.texts
+        match, shorter, fits, size, lengths = self.match, self.shorter, self.fits, self.size, self.lengths
         done: list[int] = []  # ids before the last character outside the vocabulary
         tokens: list[int] = []
         failed = bytearray(len(word) // 8 + 1)
@@ -105,7 +116,7 @@ class PieceModel(dict):
                 token = match(word[at:at + longest])
                 continue
             while token >= 0:
-                to = at + len(texts[token])
+                to = at + lengths[token]
                 if not failed[to >> 3] >> (to & 7) & 1:
                     if not tokens:
                         break
@@ -120,12 +131,12 @@ class PieceModel(dict):
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 last = tokens.pop()
-                at -= len(texts[last])
+                at -= lengths[last]
                 token = shorter[last]
         return done + tokens
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode_word(word), np.int32).tobytes()
+        ids = array("i", self.encode_word(SPACE + word.replace(" ", SPACE))).tobytes()
         if len(word) <= 64:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -134,8 +145,9 @@ class PieceModel(dict):
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text as the library's ``encode`` gives them."""
-        line = self.library.normalize(text)
-        return np.frombuffer(b"".join(map(self.__getitem__, words_of(line) if self.splits else [line])), np.int32)
+        if not self.plain:
+            return np.array(self.encode_word(self.library.normalize(text)), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, words_of(text))), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids as the library's ``decode`` gives it."""
@@ -146,19 +158,21 @@ class PieceModel(dict):
         return data.decode("utf-8", "one mark a byte")
 
 
-def words_of(line: str) -> list[str]:
-    """Cut before each space that follows another character; no token spans
-    such a place. A run of spaces stays with the word after it."""
-    words = line.split(SPACE)
-    if "" not in words[1:]:
-        return [SPACE + w for w in words[1:]] if not words[0] else [words[0], *(SPACE + w for w in words[1:])]
-    found, spaces = [words[0]] if words[0] else [], ""
-    for word in words[1:]:
-        spaces += SPACE
+def words_of(text: str) -> list[str]:
+    """Cut at each space that follows another character; no token spans such a
+    place. Further spaces of a run stay in front of the word after it."""
+    if not text:
+        return []
+    words = text.replace(SPACE, " ").split(" ")
+    if "" not in words:
+        return words
+    found, spaces = [], -1
+    for word in words:
+        spaces += 1
         if word:
-            found.append(spaces + word)
-            spaces = ""
-    return [*found, spaces] if spaces else found
+            found.append(" " * spaces + word)
+            spaces = -1
+    return found if spaces < 0 else [*found, " " * spaces]
 
 
 @functools.lru_cache(maxsize=2)
@@ -166,16 +180,26 @@ def _model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-def encode(text: Column, model: bytes) -> Column:
-    """Token ids of each text, without begin or end ids. ``model`` holds the
-    bytes of a SentencePiece model file. A null text counts as empty and gives
-    an empty list."""
+def round_trip(text: Column, model: bytes) -> Column:
+    """Struct of each text's token ``ids``, without begin or end ids, and the
+    ``decoded`` text they give back. ``model`` holds the bytes of a SentencePiece
+    model file. A null text counts as empty: no ids and an empty text."""
 
     def run(texts: pa.Array) -> pa.Array:
         pieces = _model(model)
         ids = [pieces.encode(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+        decoded = pa.array([pieces.decode(x.tolist()) for x in ids], pa.string())
+        return pa.StructArray.from_arrays([_lists(ids), decoded], names=["ids", "decoded"])
+
+    return F.arrow_udf(run, "struct<ids: array<int>, decoded: string>")(text)
+
+
+def encode(text: Column, model: bytes) -> Column:
+    """The token ids of each text alone."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        pieces = _model(model)
+        return _lists([pieces.encode(text.as_py() or "") for text in texts])
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -188,3 +212,8 @@ def decode(ids: Column, model: bytes) -> Column:
         return pa.array([pieces.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
+
+
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import decontamination, language, pieces, quality, repetition, sharding, simhash
+from countwise.llm import decontamination, language, lines, pieces, quality, repetition, sharding, simhash, substrings
 from countwise.llm.storage import stored
 
 
@@ -43,12 +43,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids and the text they decode to, as digests."""
-    model = piece_model()
-    encoded = _table(spark, data_dir, "documents").select(
-        "doc_id", pieces.encode(F.col("text"), model).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          _joined_digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
-                          F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+    found = _table(spark, data_dir, "documents").select(
+        "doc_id", pieces.round_trip(F.col("text"), piece_model()).alias("r"))
+    return found.select("doc_id", F.size("r.ids").cast("long").alias("n_tokens"),
+                        _joined_digest(F.col("r.ids").cast("array<string>")).alias("ids_sha256"),
+                        F.sha2("r.decoded", 256).alias("decoded_sha256"))
 
 
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +96,21 @@ def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that an earlier,
+    overlapping document has too."""
+    found = lines.remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_removed_lines", F.length("text").alias("n_kept_chars"),
+                        F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of fifty bytes that an
+    earlier document has too."""
+    found = substrings.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return found.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                        F.coalesce(F.array_size("spans"), F.lit(0)).cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
