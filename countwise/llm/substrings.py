@@ -12,9 +12,12 @@ are sorted with a suffix array, whose neighbours with a common prefix of
 from __future__ import annotations
 
 from collections import Counter
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,17 +66,40 @@ def blocks_of(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return gram[place[first]], place[first], first, np.append(first[1:], n) - 1
 
 
-def _grams(batches):
-    """(gram, doc_id) of every block."""
-    for batch in batches:
-        found = [blocks_of(t.as_py() or b"")[0] for t in batch["text"].cast(pa.binary())]
-        ids = batch["doc_id"].take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found])))
-        yield pa.record_batch({"gram": pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)),
-                               "doc_id": ids})
+def _ids(text: bytes, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A number for each block's content; 48 bits, as it only tells apart blocks
+    that share a gram."""
+    view, digest = memoryview(text), xxhash.xxh64_intdigest
+    return np.array([digest(view[a:b]) >> 16 for a, b in zip(first.tolist(), (last + LENGTH).tolist())], np.int64)
+
 
+def _blocks(words: np.ndarray | None):
+    """(gram, id, doc_id, start, size) of the blocks whose gram is in the filter,
+    or of all blocks."""
 
-def _slots(gram: np.ndarray) -> np.ndarray:
-    return gram & np.uint64((1 << FILTER_BITS) - 1)
+    def run(batches):
+        for batch in batches:
+            columns, sizes = [[np.empty(0, np.int64)] * 4], []
+            for text in batch["text"].cast(pa.binary()):
+                text = text.as_py() or b""
+                gram, _, first, last = blocks_of(text)
+                if words is not None:
+                    found = _held(words, gram)
+                    gram, first, last = gram[found], first[found], last[found]
+                columns.append([gram.view(np.int64), _ids(text, first, last), first, last - first + LENGTH])
+                sizes.append(len(gram))
+            gram, ids, start, size = (np.concatenate(c) for c in zip(*columns))
+            yield pa.record_batch({
+                "gram": pa.array(gram), "id": pa.array(ids),
+                "doc_id": batch["doc_id"].take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
+                "start": pa.array(start.astype(np.int32)), "size": pa.array(size.astype(np.int32))})
+    return run
+
+
+def _held(words: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Positions of the grams whose bit is set."""
+    slot = gram & np.uint64((1 << FILTER_BITS) - 1)
+    return np.flatnonzero(words[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
 
 
 def _filter(repeated: DataFrame) -> np.ndarray:
@@ -87,26 +113,28 @@ def _filter(repeated: DataFrame) -> np.ndarray:
     return found
 
 
-def _repeated_blocks(words: np.ndarray):
-    """(gram, at, block, doc_id, start) of the blocks whose gram is in the
-    filter; ``at`` is the place of the gram in the block."""
+def _contents(words: np.ndarray):
+    """(gram, id, at, block, first_id) of the blocks whose gram is in the filter:
+    one row for equal blocks of a batch, with the smallest doc_id. ``at`` is the
+    place of the gram in the block."""
 
     def run(batches):
         for batch in batches:
-            columns, rows, parts = [[np.empty(0, np.int64)] * 3], [], []
-            for row, text in enumerate(batch["text"].cast(pa.binary())):
+            rows: dict[tuple[int, bytes], list] = {}
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary())):
                 text = text.as_py() or b""
                 gram, place, first, last = blocks_of(text)
-                slot = _slots(gram)
-                found = np.flatnonzero(words[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+                found = _held(words, gram)
                 first, last = first[found], last[found]
-                columns.append([gram[found].view(np.int64), place[found] - first, first])
-                rows += [row] * len(found)
-                parts += [text[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
-            gram, at, start = (np.concatenate(c) for c in zip(*columns))
+                for g, i, at, a, b in zip(*(x.tolist() for x in (
+                        gram[found].view(np.int64), _ids(text, first, last), place[found] - first, first, last + LENGTH))):
+                    row = rows.setdefault((g, text[a:b]), [i, at, doc_id])
+                    row[2] = min(row[2], doc_id)
+            ids, at, first_id = zip(*rows.values()) if rows else ((), (), ())
             yield pa.record_batch({
-                "gram": pa.array(gram), "at": pa.array(at.astype(np.int32)), "block": pa.array(parts, pa.binary()),
-                "doc_id": batch["doc_id"].take(pa.array(rows, pa.int64())), "start": pa.array(start.astype(np.int32))})
+                "gram": pa.array([g for g, _ in rows], pa.int64()), "id": pa.array(ids, pa.int64()),
+                "at": pa.array(at, pa.int32()), "block": pa.array([b for _, b in rows], pa.binary()),
+                "first_id": pa.array(first_id, pa.int64())})
     return run
 
 
@@ -180,9 +208,9 @@ def _may_repeat(rows: list[tuple]) -> np.ndarray:
 
 
 def _first_ranges(rows: list[tuple]) -> pa.RecordBatch:
-    """(gram, id, first_id, ranges) of whole groups of rows (gram, at, block, id,
-    first_id): the strings of each block, as runs of starts, that a document
-    before the block's first one has too."""
+    """(gram, id, first_id, ranges) of whole groups of different blocks (gram, at,
+    block, id, first_id): the strings of each block, as runs of starts, that a
+    document before the block's first one has too."""
     ranges: list[list[dict]] = [[] for _ in rows]
     close = _may_repeat(rows)
     if len(close):
@@ -196,17 +224,28 @@ def _first_ranges(rows: list[tuple]) -> pa.RecordBatch:
         "ranges": pa.array(ranges, pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())])))})
 
 
+def _rows(batches):
+    for batch in batches:
+        yield from zip(*(batch[c].to_pylist() for c in ("gram", "at", "block", "id", "first_id")))
+
+
 def _compare(batches):
-    """Suffix arrays over rows sorted by gram, of about ARRAY_BYTES each."""
+    """Suffix arrays over the blocks of rows sorted by gram, of about ARRAY_BYTES
+    each. Grams with a single block are left out."""
     held: list[tuple] = []
     size = 0
-    for batch in batches:
-        for row in zip(*(batch[c].to_pylist() for c in ("gram", "at", "block", "id", "first_id"))):
-            if size >= ARRAY_BYTES and row[0] != held[-1][0]:
-                yield _first_ranges(held)
-                held, size = [], 0
-            held.append(row)
-            size += len(row[2])
+    for _, group in groupby(_rows(batches), key=itemgetter(0)):
+        blocks: dict[bytes, tuple] = {}
+        for row in group:  # equal blocks of different batches
+            known = blocks.get(row[2])
+            if known is None or row[4] < known[4]:
+                blocks[row[2]] = row
+        if len(blocks) > 1:
+            held += blocks.values()
+            size += sum(map(len, blocks))
+        if size >= ARRAY_BYTES:
+            yield _first_ranges(held)
+            held, size = [], 0
     if held:
         yield _first_ranges(held)
 
@@ -231,21 +270,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     covered by strings of LENGTH bytes of earlier documents. Documents without
     any are left out, so are null texts and those under LENGTH bytes."""
     docs = docs.select("doc_id", "text").filter("octet_length(text) >= %d" % LENGTH)
-    repeated = (docs.mapInArrow(_grams, "gram bigint, doc_id bigint").groupBy("gram")
-                .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b"))
-    blocks = docs.mapInArrow(_repeated_blocks(_filter(repeated)),
-                             "gram bigint, at int, block binary, doc_id bigint, start int").withColumn(
-                                 "id", F.xxhash64("block"))
-    # Copies of a block are one row from here on, whatever their number.
-    first = (blocks.groupBy("gram", "id").agg(F.min("doc_id").alias("first_id"),
-                                              F.first("at").alias("at"), F.first("block").alias("block")))
-    first = (first.repartition("gram").sortWithinPartitions("gram")
-             .select("gram", "at", "block", "id", "first_id")
-             .mapInArrow(_compare, "gram bigint, id bigint, first_id bigint, ranges array<struct<a: int, b: int>>"))
+    schema = "gram bigint, id bigint, doc_id bigint, start int, size int"
+    repeated = stored(docs.mapInArrow(_blocks(None), schema).groupBy("gram").agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
+        F.min("id").alias("id"), F.max("id").alias("other_id")).filter("first_id < last_id"), "repeated-grams")
+    # All blocks under a gram are equal, so they are repeats as a whole ...
+    ranges_type = "array<struct<a: int, b: int>>"
+    equal = repeated.filter("id = other_id").select("gram", "id", "first_id", F.array().cast(ranges_type).alias("ranges"))
+    # ... or they differ and are compared string by string.
+    mixed = _filter(repeated.filter("id <> other_id"))
+    compared = (docs.mapInArrow(_contents(mixed), "gram bigint, id bigint, at int, block binary, first_id bigint")
+                .repartition("gram").sortWithinPartitions("gram")
+                .mapInArrow(_compare, f"gram bigint, id bigint, first_id bigint, ranges {ranges_type}"))
     own = F.transform("ranges", lambda r: F.struct((r["a"] + F.col("start")).alias("a"), (r["b"] + F.col("start")).alias("b")))
     whole = F.array(F.struct(F.col("start").alias("a"), (F.col("start") + F.col("size") - LENGTH).alias("b")))
-    found = (blocks.select("gram", "id", "doc_id", "start", F.octet_length("block").alias("size"))
-             .join(first, ["gram", "id"])
+    found = (docs.mapInArrow(_blocks(_filter(repeated)), schema).join(equal.unionByName(compared), ["gram", "id"])
              .select("doc_id", F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(own).alias("runs"))
              .filter(F.size("runs") > 0))
     merge = F.arrow_udf(lambda runs: pa.array(map(_merge, runs.to_pylist()), _ARROW_SPANS), SPANS_TYPE)
