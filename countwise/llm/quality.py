@@ -112,7 +112,7 @@ def _best_cut(weights: list[tuple[float, bool]]) -> float:
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0
-    bad). Without labels of both classes nothing is told apart and all pass."""
+    bad), best a thousand or more. Without labels of both classes nothing is told apart and all pass."""
     label = labels.filter("doc_id is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     chosen = None
     for good in (True, False):
@@ -120,15 +120,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
         chosen = part if chosen is None else chosen.unionByName(part)
     chosen = F.broadcast(stored(chosen, "labelled"))  # at most 2 * LABELLED_TEXTS rows
     docs = docs.select("doc_id", "text")
-    counts = (docs.join(chosen, "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
+    # Half of the good texts make the target; the cut is set on the other labels.
+    target = F.col("good") & (F.pmod(F.xxhash64(F.lit("target"), "doc_id"), 2) == 0)
+    counts = (docs.join(chosen, "doc_id", "left").select("text", F.coalesce(target, F.lit(False)).alias("good"))
               .mapInArrow(_count_features, "bucket bigint, n_all bigint, n_good bigint")
               .groupBy("bucket").agg(F.sum("n_all"), F.sum("n_good")).collect())  # BUCKETS rows
-    n = np.ones((2, BUCKETS))
-    for bucket, n_all, n_good in counts:
-        n[:, bucket] += n_all, n_good
-    n /= n.sum(axis=1, keepdims=True)
-    model = QualityModel(np.log(n[1] / n[0]), -np.inf)
-    weights = docs.join(chosen, "doc_id").select(importance(F.col("text"), model), "good").collect()
+    n_all, n_good = np.ones(BUCKETS), np.zeros(BUCKETS)
+    for bucket, in_all, in_good in counts:
+        n_all[bucket] += in_all
+        n_good[bucket] = in_good
+    p_all = n_all / n_all.sum()
+    p_good = (n_good + BUCKETS * p_all) / (n_good.sum() + BUCKETS)  # leans on all texts where the target says little
+    model = QualityModel(np.log(p_good / p_all), -np.inf)
+    weights = docs.join(chosen.filter(~target), "doc_id").select(importance(F.col("text"), model), "good").collect()
     return dataclasses.replace(model, cut=_best_cut([(w, g) for w, g in weights]))
 
 
