@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.llm.storage import stored
+from countwise.llm.storage import stored, stored_side
 
 #: A line is rare if at most so many documents have it. Documents that share
 #: only more frequent lines are aligned if they share at least COMMON_LINES of
@@ -127,7 +127,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Null and empty texts stay as they are. Rows that repeat a doc_id are one
     document and are all cut alike.
     """
-    removed = stored(repeated_lines(docs), "removed-lines").withColumnRenamed("removed", "_removed")
+    removed = stored_side(repeated_lines(docs).withColumnRenamed("removed", "_removed"), "removed-lines")
     return (docs.drop("n_removed_lines").join(removed, "doc_id", "left")
             .withColumn("text", without_lines(F.col("text"), F.col("_removed")))
             .withColumn("n_removed_lines", F.coalesce(F.array_size("_removed"), F.lit(0))).drop("_removed"))

@@ -24,7 +24,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 SPACE = "▁"
 
 #: Words kept with their tokens in each Python worker.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 codecs.register_error("one mark a byte", lambda error: ("\ufffd", error.start + 1))

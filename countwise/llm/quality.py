@@ -29,7 +29,7 @@ BUCKETS = 1 << 14
 LABELLED_TEXTS = 20_000
 
 #: Words kept with their hashes in each Python worker.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _REPEAT = 1

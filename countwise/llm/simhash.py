@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.llm.components import connected_components
-from countwise.llm.storage import stored
+from countwise.llm.storage import stored, stored_side
 
 SHINGLE_WORDS = 3
 SEED = 42
@@ -179,5 +179,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each group, with its columns."""
-    others = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
+    others = stored_side(near_duplicates(docs).filter("doc_id <> component_id").select("doc_id"), "near-duplicates")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countwise.llm.storage import stored
+from countwise.llm.storage import stored, stored_side
 
 LENGTH = 50
 GRAM = 16
@@ -34,10 +34,6 @@ FILTER_BITS = 27
 #: Bytes of blocks that one suffix array covers.
 ARRAY_BYTES = 1_000_000
 
-#: Documents with repeats up to which their spans are broadcast; beyond, the
-#: spans are joined by a shuffle.
-BROADCAST_DOCUMENTS = 100_000
-
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -302,9 +298,7 @@ def cut_spans(text: bytes, spans: list[dict] | None) -> bytes:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``kept``, the remaining bytes of the text (empty for a null
     text), and ``spans``, what was removed. Columns of these names are replaced."""
-    spans = stored(repeated_spans(docs), "repeated-spans")
-    if spans.count() <= BROADCAST_DOCUMENTS:
-        spans = F.broadcast(spans)
+    spans = stored_side(repeated_spans(docs), "repeated-spans")
     cut = F.arrow_udf(lambda texts, found: pa.array(
         [cut_spans(t.as_py() or b"", s.as_py()) for t, s in zip(texts.cast(pa.binary()), found)], pa.binary()), "binary")
     return docs.drop("spans", "kept").join(spans, "doc_id", "left").withColumn("kept", cut("text", "spans"))
