@@ -80,14 +80,14 @@ def check_headers(files: DataFrame, required: list[str] = REQUIRED_HEADERS,
     """
     bad = (files
            .select("file_id", "file_name", missing_headers(F.col("headers"), required).alias("missing"))
-           .where(F.size("missing") > 0)
-           .orderBy("file_id")
-           .limit(report_at_most)
-           .collect())
-    if bad:
+           .where(F.size("missing") > 0))
+    total = bad.count()
+    if total:
+        bad = bad.orderBy("file_id").limit(report_at_most).collect()
         detail = "; ".join(f"{r.file_name} (file {r.file_id}): missing {', '.join(r.missing)}"
                            for r in bad)
-        raise MissingHeadersError(f"count files lack required headers: {detail}")
+        more = f"; and {total - len(bad)} more, all listed by count_file_check" if total > len(bad) else ""
+        raise MissingHeadersError(f"{total} count files lack required headers: {detail}{more}")
 
 
 def split_quantity(df: DataFrame, qty: str = "qty", dtype=QTY_TYPE) -> DataFrame:

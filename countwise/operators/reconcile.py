@@ -197,3 +197,28 @@ def run_overview(files: DataFrame, detail: DataFrame) -> DataFrame:
                     F.coalesce("open_rows", F.lit(0)).cast("bigint").alias("open_rows"),
                     F.coalesce("netted_rows", F.lit(0)).cast("bigint").alias("netted_rows"),
                     F.coalesce("residual_value", F.lit(0.0)).alias("residual_value")))
+
+
+def _number_code(warehouse: Column) -> Column:
+    """A warehouse code without leading zeros, which number cells lose."""
+    return F.regexp_replace(warehouse, "^0+", "")
+
+
+def beside_latest_counts(detail: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Open rows of a reconciliation with the same SKU's quantity in the last
+    snapshot that has any row of the run's base warehouse (0 if it lacks the
+    SKU). The base warehouse is the base file's name up to the first '_'."""
+    bases = files.where(F.col("role") == BASE).select(
+        "run_id", F.substring_index("file_name", "_", 1).alias("base_warehouse"))
+    counts = (ledger.where(F.col("snapshot").isNotNull())
+              .groupBy(_number_code(F.col("warehouse")).alias("code"), "report_date", "snapshot", "sku")
+              .agg(F.sum("qty").alias("qty")))
+    last = counts.groupBy("code").agg(F.max(F.struct("report_date", "snapshot")).alias("last"))
+    last_qty = counts.join(last, "code").where(F.struct("report_date", "snapshot") == F.col("last")).select(
+        F.col("code").alias("c"), F.col("sku").alias("s"), "qty")
+    open_rows = (detail.where(F.col("net_qty") != 0).join(bases, "run_id", "left")
+                 .withColumn("code", _number_code(F.col("base_warehouse"))).join(last, "code", "left"))
+    return (open_rows.join(last_qty, (F.col("code") == F.col("c")) & F.col("sku").eqNullSafe(F.col("s")), "left")
+            .select("run_id", "sku", "description", "base_warehouse", "net_qty", "residual_value",
+                    F.col("last.snapshot").alias("count_snapshot"),
+                    F.coalesce("qty", F.lit(0)).cast("decimal(28,3)").alias("count_qty")))

@@ -45,6 +45,13 @@ def refresh_ledger(files: DataFrame, lines: DataFrame, table_path: str,
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_date")
      .parquet(table_path))
+    # Dynamic overwrite leaves a date alone that has no line any more.
+    filled = {r.report_date for r in ledger.select("report_date").distinct().collect()}
+    stored = {r.report_date for r in read_ledger(spark, table_path).where(in_touched)
+              .select("report_date").distinct().collect()}
+    for day in sorted(stored - filled):
+        (ledger.where(F.lit(False)).drop("report_date").write.mode("overwrite")
+         .parquet(f"{table_path}/report_date={day}"))
     file_counts = touched_files.groupBy("report_date").agg(F.count(F.lit(1)).alias("file_count"))
     line_counts = (read_ledger(spark, table_path).where(in_touched)
                    .groupBy("report_date").agg(F.count(F.lit(1)).alias("line_count")))

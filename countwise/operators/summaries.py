@@ -181,3 +181,23 @@ def warehouse_sku_totals(latest: DataFrame) -> DataFrame:
             .groupBy("warehouse", "sku", "description", "product_type")
             .agg(total("loss_qty").alias("loss_qty"), total("loss_amount").alias("loss_amount"),
                  total("found_qty").alias("found_qty"), total("found_amount").alias("found_amount")))
+
+
+def variance_at_list_price(latest: DataFrame, materials: DataFrame) -> DataFrame:
+    """Per warehouse: reported value and value at list price of what was lost
+    and found. Rows of one warehouse and SKU are summed before they meet the
+    material master, so a frequent SKU is one row in the join."""
+    moved = F.col("qty") != 0
+    per_sku = latest.groupBy("warehouse", "sku").agg(
+        *(F.sum(c).alias(c) for c in ("loss_qty", "found_qty", "loss_amount", "found_amount")),
+        F.count_if(moved & (F.col("amount") == 0)).alias("unvalued_lines"), F.count_if(moved).alias("moved_lines"))
+    priced = per_sku.join(materials.select("sku", F.col("list_price").cast("double").alias("price")), "sku", "left")
+
+    def at_list(column: str) -> Column:
+        return F.coalesce(F.sum(F.col(column).cast("double") * F.col("price")), F.lit(0.0))
+
+    return priced.groupBy("warehouse").agg(
+        total("loss_amount").alias("loss_amount"), total("found_amount", None, True).alias("found_amount"),
+        at_list("loss_qty").alias("list_loss_amount"), F.abs(at_list("found_qty")).alias("list_found_amount"),
+        F.sum("unvalued_lines").alias("unvalued_lines"),
+        F.coalesce(F.sum(F.when(F.col("price").isNull(), F.col("moved_lines"))), F.lit(0)).alias("unpriced_lines"))

@@ -1,6 +1,6 @@
 """The SKU trend: each SKU's variance across every snapshot of the calendar.
 
-Plan shape, per trend: the ledger is joined to the calendar (broadcast; one
+Plan shape, per trend: the ledger is joined to the calendar (small; one
 row per report day) for each row's snapshot position, summed per (key,
 position) with map-side partial aggregation, then regrouped per key into one
 map of at most ``len(calendar)`` entries.  Quantities and prices become
@@ -19,9 +19,6 @@ from countwise.schema import QTY_SUM_TYPE
 
 KEY = ["product_type", "sku", "description"]
 
-#: Calendars are collected to the driver and broadcast; this bounds them.
-MAX_CALENDAR_SNAPSHOTS = 20_000
-
 
 def trend_base(ledger: DataFrame, warehouses: list[str] | None = None) -> DataFrame:
     """Ledger rows of the chosen warehouses that have a type and description."""
@@ -30,10 +27,8 @@ def trend_base(ledger: DataFrame, warehouses: list[str] | None = None) -> DataFr
 
 
 def _calendar_positions(base: DataFrame, calendar: Calendar) -> DataFrame:
-    if len(calendar) > MAX_CALENDAR_SNAPSHOTS:
-        raise ValueError(f"calendar has {len(calendar)} snapshots; bound the date range first")
     positions = calendar.to_frame(base.sparkSession).select("snapshot", "position")
-    return base.join(F.broadcast(positions), "snapshot")
+    return base.join(positions, "snapshot")
 
 
 def _mean_price():
@@ -149,7 +144,7 @@ def snapshot_pivot(base: DataFrame, calendar: Calendar) -> DataFrame:
     """Long form: one row per (key, calendar snapshot) with summed quantity and
     mean unit price, 0 for snapshots the key lacks."""
     state = trend_state(base, calendar)
-    cal = F.broadcast(calendar.to_frame(base.sparkSession))
+    cal = calendar.to_frame(base.sparkSession)
     cells = state.select(*KEY, F.posexplode(F.arrays_zip("quantities", "mean_prices")).alias("_pos", "_cell"))
     return (cells.withColumn("position", (F.col("_pos") + 1).cast("int"))
             .join(cal, "position")
@@ -243,7 +238,7 @@ def warehouse_snapshot_gaps(active: DataFrame, calendar: Calendar) -> DataFrame:
                .groupBy("warehouse").agg(F.collect_set("position").alias("_present")))
     missing = present.select("warehouse", F.explode(
         F.array_except(F.sequence(F.lit(1), F.lit(n)), F.col("_present"))).alias("position"))
-    cal = F.broadcast(calendar.to_frame(active.sparkSession))
+    cal = calendar.to_frame(active.sparkSession)
     return missing.join(cal, "position").select("warehouse", "snapshot", "report_date")
 
 
@@ -264,7 +259,7 @@ def sku_open_streak(ledger: DataFrame, calendar: Calendar, warehouses: list[str]
                .where(F.col("latest_qty") != 0)
                .withColumn("open_snapshots", (F.lit(n) - last_zero).cast("int"))
                .withColumn("position", (last_zero + 1).cast("int")))
-    cal = F.broadcast(calendar.to_frame(ledger.sparkSession)
+    cal = (calendar.to_frame(ledger.sparkSession)
                       .withColumnRenamed("snapshot", "open_since")
                       .withColumnRenamed("report_date", "open_since_date"))
     return (streaks.join(cal, "position")

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countwise.functions.formatting import compact_money, format_count
 from countwise.operators import rankings, summaries
-from countwise.operators.calendar import snapshot_calendar as calendar_frame
+from countwise.operators.calendar import named_warehouses, snapshot_calendar as calendar_frame
 from countwise.plans.context import daily_context
 from countwise.schema import DEFAULT_WATCHLIST
+from countwise.sources.tables import read_table
 
 
 def snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct snapshots in date order with first / previous / latest flags."""
-    ctx = daily_context(spark, data_dir)
-    return calendar_frame(ctx.ledger)
+    return calendar_frame(daily_context(spark, data_dir, with_calendar=False).ledger)
 
 
 def variance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +124,10 @@ def warehouse_category_day_over_day(spark: SparkSession, data_dir: str) -> DataF
     """Previous vs latest measures per named warehouse and buying category."""
     ctx = daily_context(spark, data_dir)
     return summaries.warehouse_category_day_over_day(ctx.active, ctx.calendar)
+
+
+def variance_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest lost and found value per named warehouse, as reported and at the
+    material master's list prices, with the lines that one of them misses."""
+    latest = named_warehouses(daily_context(spark, data_dir).latest)
+    return summaries.variance_at_list_price(latest, read_table(spark, data_dir, "materials"))

@@ -115,8 +115,8 @@ def reconciliation_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reconciliations(files: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """One dataset folder per run (``dataset=reconciliation_<run>_<dd_MM_yyyy>``)
-    written by a single partitioned write; a rerun replaces only the runs it
-    writes.  Rows keep the export order (residual value descending) inside
+    written by a single partitioned write, which replaces all earlier output
+    under ``root``; a run without detail rows has no dataset.  Rows keep the export order (residual value descending) inside
     each dataset, across its files in name order."""
     spark = files.sparkSession
     runs = (files.where(F.col("role") == rc.BASE)
@@ -130,8 +130,8 @@ def export_reconciliations(files: DataFrame, lines: DataFrame, root: str) -> Dat
     order = [F.col("dataset"), F.col("residual_value").desc(), F.col("sku").asc_nulls_first()]
     (out.repartitionByRange(*order)
      .sortWithinPartitions(*order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("dataset").parquet(root))
-    written = (spark.read.parquet(root).groupBy("dataset").agg(F.count(F.lit(1)).alias("row_count")))
+    written = (spark.read.schema(out.schema).parquet(root).groupBy("dataset").agg(F.count(F.lit(1)).alias("row_count")))
     return (runs.join(written, "dataset", "left")
             .select("run_id", "run_date", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))

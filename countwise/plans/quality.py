@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from countwise.operators import quality as q
-from countwise.operators.calendar import snapshot_calendar
 from countwise.plans.context import daily_context
-from countwise.session import apply_session_conf
+from countwise.session import apply_session_conf, job_folder
 from countwise.sources.tables import CountInputs, read_table
 
 
@@ -23,8 +24,12 @@ def count_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_cell_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure cells that are present but not numbers."""
-    return q.measure_cell_quarantine(_inputs(spark, data_dir).lines)
+    """Measure cells that are present but not numbers, written as a table of
+    their own; returns the written table."""
+    cells = q.measure_cell_quarantine(_inputs(spark, data_dir).lines)
+    path = job_folder(spark, "measure_cell_quarantine", os.path.abspath(data_dir))
+    cells.write.mode("overwrite").parquet(path)
+    return spark.read.schema(cells.schema).parquet(path)
 
 
 def warehouse_code_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +51,9 @@ def watchlist_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, lines, warehouses and upload window per snapshot."""
-    ctx = daily_context(spark, data_dir)
+    calendar = daily_context(spark, data_dir).calendar
     i = _inputs(spark, data_dir)
-    return q.snapshot_file_inventory(i.files, i.lines, snapshot_calendar(ctx.ledger))
+    return q.snapshot_file_inventory(i.files, i.lines, calendar.to_frame(spark))
 
 
 def file_variance_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from countwise.operators import reconcile as rc
+from countwise.plans.context import daily_context
 from countwise.session import apply_session_conf
 from countwise.sources.tables import ReconInputs
 
@@ -67,3 +68,11 @@ def recon_run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = ReconInputs.load(spark, data_dir)
     detail = rc.reconcile(rc.recon_line_values(inputs.files, inputs.lines))
     return rc.run_overview(inputs.files, detail)
+
+
+def reconcile_vs_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's open SKUs next to their quantity in the base warehouse's latest
+    daily count."""
+    recon = ReconInputs.load(spark, data_dir)
+    ledger = daily_context(spark, data_dir, with_calendar=False).ledger
+    return rc.beside_latest_counts(rc.reconcile(rc.recon_line_values(recon.files, recon.lines)), recon.files, ledger)

@@ -78,6 +78,11 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.default.parallelism", "8"))
 
 
+#: Session setting that keeps the folder chosen by ``checkpoint_root``, so that
+#: every later call returns the same one.
+LOCAL_ROOT = "spark.countwise.checkpointRoot"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -87,7 +92,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     because a machine-local folder is not visible to the executors.
     """
     sc = _context(spark)
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT, None)
     if not root and sc is not None:
         root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
@@ -95,6 +100,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to storage shared by all executors")
         root = tempfile.mkdtemp(prefix="countwise-")
         sc.setCheckpointDir(root)
+    spark.conf.set(LOCAL_ROOT, root)
     return root.rstrip("/")
 
 

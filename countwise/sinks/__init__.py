@@ -1,5 +1,5 @@
 """Writers of report datasets."""
 
-from countwise.sinks.datasets import write_dataset, write_report_bundle, write_reconciliation
+from countwise.sinks.datasets import write_dataset, write_report_bundle
 
-__all__ = ["write_dataset", "write_report_bundle", "write_reconciliation"]
+__all__ = ["write_dataset", "write_report_bundle"]

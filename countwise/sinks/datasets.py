@@ -12,6 +12,7 @@ import os
 import re
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 NOTICE_TEXT = "No data matched the selection."
@@ -32,12 +33,21 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.save(path)
-    reader = df.sparkSession.read.format(fmt)
+    reader = df.sparkSession.read.format(fmt).schema(df.schema)
     if fmt == "csv":
         reader = reader.option("header", True)
     return reader.load(path).count()
 
 
+def stored_before(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether an earlier run left a dataset at ``path``."""
+    try:
+        spark.read.format(fmt).load(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_report_bundle(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                         snapshot: str, fmt: str = "parquet") -> DataFrame:
     """Write every non-empty dataset under ``root/<snapshot>/<name>``.
@@ -45,7 +55,7 @@ def write_report_bundle(spark: SparkSession, tables: dict[str, DataFrame], root:
     Each dataset is persisted while it is checked for rows and written, so
     its plan runs once; empty datasets are skipped.  When all are empty a
     one-row 'notice' dataset is written instead.  Earlier output for the same
-    snapshot is replaced dataset by dataset.  Returns (dataset, snapshot,
+    snapshot is replaced; a dataset that has no rows any more is left empty.  Returns (dataset, snapshot,
     row_count).
     """
     folder = os.path.join(root, safe_name(snapshot or "no_snapshot"))
@@ -53,16 +63,17 @@ def write_report_bundle(spark: SparkSession, tables: dict[str, DataFrame], root:
     for name, df in tables.items():
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            path = os.path.join(folder, name)
             if not kept.isEmpty():
-                written.append((name, snapshot, write_dataset(kept, os.path.join(folder, name), fmt)))
+                written.append((name, snapshot, write_dataset(kept, path, fmt)))
+            elif stored_before(spark, path, fmt):
+                write_dataset(kept, path, fmt)
         finally:
             kept.unpersist()
+    notice = spark.createDataFrame([(NOTICE_TEXT,)], "message string")
+    path = os.path.join(folder, "notice")
     if not written:
-        notice = spark.createDataFrame([(NOTICE_TEXT,)], "message string")
-        written.append(("notice", snapshot, write_dataset(notice, os.path.join(folder, "notice"), fmt)))
+        written.append(("notice", snapshot, write_dataset(notice, path, fmt)))
+    elif stored_before(spark, path, fmt):
+        write_dataset(notice.where("false"), path, fmt)
     return spark.createDataFrame(written, "dataset string, snapshot string, row_count bigint")
-
-
-def write_reconciliation(detail: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Write one run's reconciliation detail; returns rows written."""
-    return write_dataset(detail, path, fmt)

@@ -7,51 +7,54 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from countwise.operators import reconcile as rc
 
-#: Columns of the streamed reconciliation detail (run_id is the partition
-#: folder); fixed so that output without any ready run still reads back.
+#: Columns of the streamed reconciliation detail; fixed so that output without any ready run still reads back.
 DETAIL_SCHEMA = ("run_id bigint, sku string, description string, final_price double, "
                  "base_qty decimal(28,3), other_qty decimal(28,3), net_qty decimal(28,3), "
                  "residual_value double")
 
 
+#: Columns that landed lines have besides their own.
+KEY_FIELDS = [T.StructField("run_id", T.LongType()), T.StructField("batch", T.LongType())]
+
+
 def reconcile_batch(batch: DataFrame, batch_id: int, files: DataFrame,
                     landed_path: str, out_path: str) -> None:
     """Land one micro-batch of lines and re-net the runs it touches.
 
-    The batch is written under its own ``batch=<id>`` folder (replaced on a
-    replay, so landing is idempotent).  Only runs touched by the batch are
-    recomputed, from all their landed lines, and written with dynamic
-    partition overwrite on ``run_id``; other runs' results stay untouched.
+    Everything is written under ``batch=<id>`` folders, which a replay of the
+    batch replaces.  Only runs touched by the batch are recomputed, from all
+    their landed lines; :func:`read_detail` then takes each run's newest
+    result, so a run whose result became empty shows no old rows.
     """
     spark = batch.sparkSession
     runs = files.select("file_id", "run_id")
     (batch.join(runs, "file_id")
-     .write.mode("overwrite").partitionBy("run_id")
-     .parquet(os.path.join(landed_path, f"batch={batch_id}")))
-    touched = [r.run_id for r in batch.join(runs, "file_id").select("run_id").distinct().collect()]
-    if not touched:
-        return
-    landed = (spark.read.parquet(landed_path)
-              .where(F.col("run_id").isin(touched))
-              .drop("batch", "run_id"))
-    values = rc.recon_line_values(files, landed)
+     .write.mode("overwrite").parquet(os.path.join(landed_path, f"batch={batch_id}")))
+    landed = spark.read.schema(T.StructType([*batch.schema.fields, *KEY_FIELDS])).parquet(landed_path)
+    touched = landed.where(F.col("batch") == batch_id).select("run_id").distinct()
+    touched.write.mode("overwrite").parquet(os.path.join(out_path, "touched", f"batch={batch_id}"))
+    lines = (landed.where(F.col("batch") <= batch_id).join(touched, "run_id", "left_semi").drop("batch", "run_id"))
+    values = rc.recon_line_values(files, lines)
     ready = (values.groupBy("run_id")
              .agg(F.count(F.when(F.col("role") == rc.BASE, 1)).alias("_b"),
                   F.count(F.when(F.col("role") == rc.OTHER, 1)).alias("_o"))
              .where((F.col("_b") > 0) & (F.col("_o") > 0))
              .select("run_id"))
     detail = rc.reconcile(values.join(ready, "run_id", "left_semi"))
-    (detail.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(out_path))
+    detail.write.mode("overwrite").parquet(os.path.join(out_path, "detail", f"batch={batch_id}"))
 
 
 def read_detail(spark, out_path: str) -> DataFrame:
-    """The reconciliation detail written so far (empty before any run has
+    """The newest reconciliation detail of every run (empty before any run has
     both a base and an other file)."""
-    return spark.read.schema(DETAIL_SCHEMA).parquet(out_path).select(*rc.RECONCILE_COLUMNS)
+    newest = (spark.read.schema("run_id bigint, batch bigint").parquet(os.path.join(out_path, "touched"))
+              .groupBy("run_id").agg(F.max("batch").alias("batch")))
+    detail = spark.read.schema(f"{DETAIL_SCHEMA}, batch bigint").parquet(os.path.join(out_path, "detail"))
+    return detail.join(newest, ["run_id", "batch"], "left_semi").select(*rc.RECONCILE_COLUMNS)
 
 
 def run_reconcile_stream(lines: DataFrame, files: DataFrame, landed_path: str,
