@@ -146,12 +146,19 @@ def named(warehouse: Column | None = None) -> Column:
     return selectable(w) & (F.lower(w) != F.lit(UNNAMED_WAREHOUSE))
 
 
-def filter_warehouses(ledger: DataFrame, warehouses: list[str] | None = None) -> DataFrame:
+#: Chooses every line, with a warehouse or without: for count workbooks that
+#: have no warehouse column at all.
+EVERY_LINE = "every line"
+
+
+def filter_warehouses(ledger: DataFrame, warehouses: list[str] | str | None = None) -> DataFrame:
     """The active view: rows of the chosen warehouses.
 
     ``None`` chooses every selectable warehouse; an empty list chooses none.
-    Rows without a warehouse can never be chosen.
+    Rows without a warehouse are only part of ``EVERY_LINE``.
     """
+    if warehouses == EVERY_LINE:
+        return ledger
     if warehouses is None:
         return ledger.where(selectable())
     if not warehouses:

@@ -20,7 +20,7 @@ from countwise.schema import QTY_SUM_TYPE
 KEY = ["product_type", "sku", "description"]
 
 
-def trend_base(ledger: DataFrame, warehouses: list[str] | None = None) -> DataFrame:
+def trend_base(ledger: DataFrame, warehouses: list[str] | str | None = None) -> DataFrame:
     """Ledger rows of the chosen warehouses that have a type and description."""
     return (filter_warehouses(ledger, warehouses)
             .where(F.col("product_type").isNotNull() & F.col("description").isNotNull()))
@@ -79,7 +79,7 @@ def add_trend_measures(state: DataFrame, calendar: Calendar) -> DataFrame:
 TREND_COLUMNS = [*KEY, "quantities", "first_qty", "latest_qty", "delta_qty", "status", "current_value"]
 
 
-def sku_trend(ledger: DataFrame, calendar: Calendar, warehouses: list[str] | None = None,
+def sku_trend(ledger: DataFrame, calendar: Calendar, warehouses: list[str] | str | None = None,
               by: tuple[str, ...] = ()) -> DataFrame:
     """Per key: quantities in calendar order, change from the first to the
     latest snapshot, status and open value, for keys still open or changed.
@@ -242,7 +242,7 @@ def warehouse_snapshot_gaps(active: DataFrame, calendar: Calendar) -> DataFrame:
     return missing.join(cal, "position").select("warehouse", "snapshot", "report_date")
 
 
-def sku_open_streak(ledger: DataFrame, calendar: Calendar, warehouses: list[str] | None = None) -> DataFrame:
+def sku_open_streak(ledger: DataFrame, calendar: Calendar, warehouses: list[str] | str | None = None) -> DataFrame:
     """For every trend key still open in the latest snapshot: how many
     consecutive snapshots, ending with the latest, show a non-zero quantity,
     and the snapshot where that run began.

@@ -45,7 +45,7 @@ class DailyContext:
 
 
 def daily_context(spark: SparkSession, data_dir: str, as_of: str | dt.date = DEFAULT_AS_OF,
-                  warehouses: list[str] | None = None, with_calendar: bool = True) -> DailyContext:
+                  warehouses: list[str] | str | None = None, with_calendar: bool = True) -> DailyContext:
     """Ledger, calendar and active view of the count tables in ``data_dir``.
 
     Reports over every snapshot pass ``with_calendar=False`` and skip the
@@ -61,7 +61,7 @@ def daily_context(spark: SparkSession, data_dir: str, as_of: str | dt.date = DEF
 
 
 def context_from_ledger_table(spark: SparkSession, table_path: str,
-                              warehouses: list[str] | None = None) -> DailyContext:
+                              warehouses: list[str] | str | None = None) -> DailyContext:
     """Reports over a stored ledger (written by ``build_ledger`` or kept up
     to date by ``refresh_ledger_partitions``).
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from countwise.functions.formatting import compact_money, format_count
 from countwise.operators import rankings, summaries
 from countwise.operators.calendar import named_warehouses, snapshot_calendar as calendar_frame
+from countwise.operators.presentation import present
 from countwise.plans.context import daily_context
-from countwise.schema import DEFAULT_WATCHLIST
+from countwise.schema import DEFAULT_WATCHLIST, SIDE_LABELS, TOP_SKU_LABELS
 from countwise.sources.tables import read_table
 
 
@@ -115,6 +116,12 @@ def warehouse_top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.warehouse_top_skus(daily_context(spark, data_dir).latest, 20)
 
 
+def warehouse_top_skus_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stacked per-warehouse rankings with the headers and side labels that
+    count teams know from their workbooks."""
+    return present(warehouse_top_skus(spark, data_dir).replace(SIDE_LABELS, subset="side"), TOP_SKU_LABELS)
+
+
 def top_loss_skus_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty SKUs with the most lost value over all selected warehouses."""
     return rankings.top_loss_skus_overall(daily_context(spark, data_dir).latest, 20)

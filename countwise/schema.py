@@ -51,6 +51,18 @@ UNNAMED_WAREHOUSE = "none"
 # Description given to a reconciled SKU that no file describes ("unknown").
 UNKNOWN_DESCRIPTION = "Bilinmiyor"
 
+# Headers and side labels of the exported per-warehouse ranking, in order.
+TOP_SKU_LABELS = {
+    "warehouse": "Depo",
+    "side": "Durum",
+    "product_type": "Ürün Tipi",
+    "sku": "malzeme no",
+    "description": "Malzeme Tanımı",
+    "qty": "Adet",
+    "amount": "Tutar (TL)",
+}
+SIDE_LABELS = {"LOSS": "KAYIP", "FOUND": "BULDUM"}
+
 # Fallback date for a snapshot label that is not a day.month date.
 UNDATED = "1900-01-01"
 

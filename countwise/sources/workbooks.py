@@ -1,4 +1,4 @@
-"""Daily count workbooks (.xlsx) read by Spark.
+"""Daily count and reconciliation workbooks (.xlsx) read by Spark.
 
 Spark has no spreadsheet source, so the files are listed and loaded with the
 ``binaryFile`` source and decoded on the executors by ``mapInPandas``: one
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.schema import HEADER_TO_COLUMN, WAREHOUSE_KEYWORDS
+from countwise.schema import HEADER_TO_COLUMN, RECON_HEADERS, WAREHOUSE_KEYWORDS
 from countwise.session import parallelism
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -149,16 +150,14 @@ def decode_workbook(data: bytes, header_map: dict[str, str] = HEADER_TO_COLUMN,
 
 
 def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = DECODED_SCHEMA_COLUMNS
     for batch in batches:
-        out = []
         for path, mtime, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
             headers, wh_header, lines = decode_workbook(bytes(content))
             name = posixpath.basename(path)
             # One header row per file keeps files without lines visible.
-            out.append((path, name, mtime, 1, headers, wh_header, *[None] * len(LINE_COLUMNS)))
+            out = [(path, name, mtime, 1, headers, wh_header, *[None] * len(LINE_COLUMNS))]
             out.extend((path, name, mtime, row_no, None, None, *cells) for row_no, *cells in lines)
-        yield pd.DataFrame(out, columns=cols)
+            yield pd.DataFrame(out, columns=DECODED_SCHEMA_COLUMNS)
 
 
 def decode_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
@@ -180,7 +179,8 @@ def decode_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
 def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
                    min_files: int = 1) -> tuple[DataFrame, DataFrame]:
     """Count workbooks of ``folder`` as the ``count_files`` and
-    ``count_lines`` tables.
+    ``count_lines`` tables.  Lines carry their ``file_name`` too, so naming
+    them needs no join with the files, which would decode every workbook twice.
 
     ``file_id`` is a 64-bit hash of the file path, so it is stable across
     runs.  Fails when fewer than ``min_files`` workbooks are found (the
@@ -195,10 +195,57 @@ def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
     files = (decoded.where(F.col("row_no") == 1)
              .select("file_id", "file_name", "warehouse_header", "headers", "uploaded_at"))
     lines = (decoded.where(F.col("row_no") > 1)
-             .select("file_id", "row_no", *LINE_COLUMNS, F.current_timestamp().alias("loaded_at")))
+             .select("file_id", "file_name", "row_no", *LINE_COLUMNS, F.current_timestamp().alias("loaded_at")))
     return files, lines
 
 
+#: Scheme and host of a path, which Spark adds to plain ones.
+_SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def _without_scheme(path: str) -> str:
+    return re.sub(_SCHEME, "", path)
+
+
+def _decode_recon(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            headers, _, lines = decode_workbook(bytes(content))
+            missing = [h for h in RECON_HEADERS if h not in {written.strip() for written in headers}]
+            if missing:
+                raise ValueError(f"{path}: missing {', '.join(missing)}")
+            found = pd.DataFrame(lines, columns=["row_no", *LINE_COLUMNS])
+            yield found.assign(path=path)[["path", "row_no", "sku", "description", "qty", "amount"]]
+
+
+def read_recon_workbooks(spark: SparkSession, base: str, others: list[str],
+                         run_id: int) -> tuple[DataFrame, DataFrame]:
+    """The workbooks of one reconciliation as the ``recon_files`` and
+    ``recon_lines`` tables.
+
+    ``base`` is the workbook to settle and ``others``, in upload order, are
+    those it is settled against; all are absolute paths or URIs.  Fails when
+    there are no others, when a workbook is given twice and, once lines are
+    read, when one lacks a reconciliation header.
+    """
+    order = {_without_scheme(path): i for i, path in enumerate([base, *others])}
+    if not others or len(order) <= len(others):
+        raise ValueError("a reconciliation needs a base workbook and at least one other, each given once")
+    # Brackets and the like in a file name are no pattern.
+    names = [re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in [base, *others]]
+    found = spark.read.format("binaryFile").load(names)
+    places = F.create_map(*[F.lit(x) for entry in order.items() for x in entry])
+    place = places[F.regexp_replace("path", _SCHEME, "")]
+    files = found.select(F.xxhash64("path").alias("file_id"), F.lit(run_id).cast("bigint").alias("run_id"),
+                         F.when(place == 0, "base").otherwise("other").alias("role"), place.alias("upload_order"),
+                         F.element_at(F.split("path", "/"), -1).alias("file_name"),
+                         F.col("modificationTime").alias("uploaded_at"))
+    lines = (found.select("path", "content").repartition(min(len(order), 4 * parallelism(spark)), "path")
+             .mapInPandas(_decode_recon, "path string, row_no bigint, sku string, description string, "
+                                         "qty string, amount string"))
+    return files, lines.select(F.xxhash64("path").alias("file_id"), "row_no", "sku", "description", "qty", "amount")
+
+
 def encode_workbook(headers: list[str], rows: list[list], inline_strings: bool = False,
                     extra_sheet: bool = False, row_numbers: list[int] | None = None) -> bytes:
     """A .xlsx workbook whose first sheet holds ``headers`` in row one and

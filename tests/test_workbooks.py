@@ -13,9 +13,10 @@ import tempfile
 import pytest
 
 from countwise.operators.ledger import ledger_from_lines
-from countwise.schema import REQUIRED_HEADERS
-from countwise.sources.workbooks import decode_workbook, encode_workbook, read_workbooks
-from tests.fixtures import F1_AS_OF, F1_ROWS, f1_tables
+from countwise.operators.reconcile import recon_line_values, reconcile
+from countwise.schema import RECON_HEADERS, REQUIRED_HEADERS
+from countwise.sources.workbooks import decode_workbook, encode_workbook, read_recon_workbooks, read_workbooks
+from tests.fixtures import F1_AS_OF, F1_ROWS, F2_ROWS, f1_tables, f2_tables
 
 CANONICAL = ["sku", "description", "product_type", "buying_category", "qty", "unit_price", "amount"]
 
@@ -77,3 +78,29 @@ def test_too_few_workbooks_fail(spark):
         f.write(encode_workbook(["malzeme no"], [["1"]]))
     with pytest.raises(ValueError):
         read_workbooks(spark, folder, min_files=2)
+
+
+def test_recon_workbooks_reconcile_like_the_tables(spark, tmp_path):
+    paths = []
+    for source in range(3):
+        rows = [[r[2], r[3], r[4], r[5]] for r in F2_ROWS if r[0] == source]
+        path = tmp_path / f"depo [{source}].xlsx"  # brackets must not be read as a pattern
+        path.write_bytes(encode_workbook([f" {h}" for h in RECON_HEADERS], rows))
+        paths.append(str(path))
+    files, lines = read_recon_workbooks(spark, paths[0], paths[1:], run_id=7)
+    assert [(r.role, r.upload_order, r.file_name) for r in files.orderBy("upload_order").collect()] == [
+        ("base", 0, "depo [0].xlsx"), ("other", 1, "depo [1].xlsx"), ("other", 2, "depo [2].xlsx")]
+    got, expected = (sorted(map(str, reconcile(recon_line_values(*tables)).collect()))
+                     for tables in ((files, lines), f2_tables(spark)))
+    assert got == expected and got
+
+
+def test_recon_workbooks_need_others_and_headers(spark, tmp_path):
+    for name, headers in (("a", RECON_HEADERS), ("b", RECON_HEADERS[:3])):
+        (tmp_path / f"{name}.xlsx").write_bytes(encode_workbook(headers, [["1"] * len(headers)]))
+    a, b = str(tmp_path / "a.xlsx"), str(tmp_path / "b.xlsx")
+    for others in ([], [a], [f"file:{a}"]):
+        with pytest.raises(ValueError):
+            read_recon_workbooks(spark, a, others, run_id=1)
+    with pytest.raises(Exception, match=RECON_HEADERS[3]):
+        read_recon_workbooks(spark, a, [b], run_id=1)[1].collect()
