@@ -1,8 +1,8 @@
 """Line deduplication by pairwise alignment.
 
-Documents that share a rare line are aligned line by line with patience diff,
-and the blocks they have in common are deleted from the later one (the one with
-the larger id).
+Each document is aligned line by line, with patience diff, with the first
+document that has one of its lines, and the blocks they have in common are
+deleted from the later one (the one with the larger id).
 """
 
 from __future__ import annotations
@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 
 from countwise.llm.storage import stored, stored_side
 
-#: A line is rare if at most so many documents have it. Documents that share
-#: only more frequent lines are aligned if they share at least COMMON_LINES of
-#: them, which finds large groups of copies but passes over boilerplate.
-RARE_DOCUMENTS = 50
-COMMON_LINES = 3
-
 #: Characters that a line needs to bring documents together, and that a common
 #: block needs to be deleted.
 MIN_CHARS = 40
@@ -103,13 +97,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                               F.transform(lines, lambda x: F.length(x)).alias("sizes")), "lines")
     long_lines = F.filter("lines", lambda _, i: F.element_at("sizes", i + 1) >= MIN_CHARS)
     each = rows.select("doc_id", F.explode(F.array_distinct(long_lines)).alias("line"))
-    shared = each.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
-    pairs = (each.join(shared, "line").filter("doc_id > first_id").groupBy("doc_id", "first_id")
-             .agg(F.min("n").alias("rarest"), F.count("*").alias("n_shared"))
-             .filter((F.col("rarest") <= RARE_DOCUMENTS) | (F.col("n_shared") >= COMMON_LINES)))
+    shared = each.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    # Stored, so that Spark can split the join at a line that very many documents have.
+    shared = stored_side(shared.filter("last_id > first_id").select("line", "first_id"), "shared-lines")
+    pairs = each.join(shared, "line").filter("doc_id > first_id").select("doc_id", "first_id").distinct()
     earlier = rows.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("first_lines"))
     removed = F.arrow_udf(_aligned, "array<int>")("lines", "sizes", "first_lines")
-    return (pairs.select("doc_id", "first_id").join(rows, "doc_id").join(earlier, "first_id")
+    return (pairs.join(rows, "doc_id").join(earlier, "first_id")
             .select("doc_id", F.explode(removed).alias("at"))
             .groupBy("doc_id").agg(F.collect_set("at").alias("removed")))
 

@@ -104,11 +104,12 @@ def test_common_lines_go_from_the_later_document(spark):
     assert found == {1: rows[0][1], 2: "new start\nnew end", 3: "", 4: "nothing in common", 5: None, 6: "", 7: rows[6][1], 8: "y"}
 
 
-def test_frequent_lines_alone_do_not_align_documents(spark):
+@pytest.mark.parametrize("n", [50, 51, 400])
+def test_a_line_goes_from_all_later_documents_however_many_have_it(spark, n):
     notice = "This notice stands at the end of every single document here."
-    rows = [(i, f"document number {i} has its own text, and no other has it\n{notice}") for i in range(lines.RARE_DOCUMENTS + 1)]
-    assert lines.remove_repeated_lines(_table(spark, rows)).filter("n_removed_lines > 0").count() == 0
-    assert lines.remove_repeated_lines(_table(spark, rows[:-1])).filter("n_removed_lines > 0").count() == lines.RARE_DOCUMENTS - 1
+    rows = [(i, f"document number {i} has its own text, and no other has it\n{notice}") for i in range(n)]
+    found = {r.doc_id: r.text for r in lines.remove_repeated_lines(_table(spark, rows)).collect()}
+    assert found == {i: text if i == 0 else text.split("\n")[0] for i, text in rows}
 
 
 def test_alignment_rises_on_both_sides():
