@@ -1,8 +1,8 @@
 """Line deduplication by pairwise alignment.
 
 Each document is aligned line by line, with patience diff, with the first
-document that has one of its lines, and the blocks they have in common are
-deleted from the later one (the one with the larger id).
+document that has one of its long lines or runs of short ones, and the blocks
+they have in common are deleted from the later one (the one with the larger id).
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from countwise.llm.storage import stored, stored_side
 
-#: Characters that a line needs to bring documents together, and that a common
-#: block needs to be deleted.
+#: Characters that a run of lines needs to bring documents together, and that a
+#: common block needs to be deleted.
 MIN_CHARS = 40
 
 
@@ -79,6 +79,25 @@ def common_lines(later: list[int], sizes: list[int], earlier: list[int]) -> list
     return found
 
 
+def shortest_runs(sizes: list[int]) -> list[tuple[int, int]]:
+    """(position, count) of the runs of lines that have MIN_CHARS characters and
+    hold no shorter run that has. Every block with MIN_CHARS holds one of them."""
+    found, start, total = [], 0, 0
+    for end, size in enumerate(sizes):
+        total += size
+        if total >= MIN_CHARS:
+            while total >= MIN_CHARS:
+                total -= sizes[start]
+                start += 1
+            found.append((start - 1, end - start + 2))
+    return found
+
+
+def _runs(sizes: pa.Array) -> pa.Array:
+    return pa.array([[{"at": at, "n": n} for at, n in shortest_runs(x)] for x in sizes.to_pylist()],
+                    pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32())])))
+
+
 def _aligned(later: pa.Array, sizes: pa.Array, earlier: pa.Array) -> pa.Array:
     return pa.array([common_lines(*x) for x in zip(later.to_pylist(), sizes.to_pylist(), earlier.to_pylist())],
                     pa.list_(pa.int32()))
@@ -88,19 +107,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, removed): the positions of the lines to delete, for documents
     that have any.
 
-    Each line leads from every document that has it to the first one only, so
-    the pairs never outnumber the lines, however many copies there are. A line
-    is kept in the first document that has it.
+    Each of the shortest runs leads from every document that has it to the first
+    one only, so the pairs never outnumber the lines, however many copies there
+    are. A run is kept in the first document that has it.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     rows = stored(docs.select("doc_id", F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
                               F.transform(lines, lambda x: F.length(x)).alias("sizes")), "lines")
-    long_lines = F.filter("lines", lambda _, i: F.element_at("sizes", i + 1) >= MIN_CHARS)
-    each = rows.select("doc_id", F.explode(F.array_distinct(long_lines)).alias("line"))
-    shared = each.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    # Stored, so that Spark can split the join at a line that very many documents have.
-    shared = stored_side(shared.filter("last_id > first_id").select("line", "first_id"), "shared-lines")
-    pairs = each.join(shared, "line").filter("doc_id > first_id").select("doc_id", "first_id").distinct()
+    runs = F.arrow_udf(_runs, "array<struct<at: int, n: int>>")("sizes")
+    hashes = F.transform("runs", lambda x: F.xxhash64(F.slice("lines", x["at"] + 1, x["n"])))
+    each = rows.withColumn("runs", runs).select("doc_id", F.explode(F.array_distinct(hashes)).alias("run"))
+    shared = each.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    # Stored, so that Spark can split the join at a run that very many documents have.
+    shared = stored_side(shared.filter("last_id > first_id").select("run", "first_id"), "shared-runs")
+    pairs = each.join(shared, "run").filter("doc_id > first_id").select("doc_id", "first_id").distinct()
     earlier = rows.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("first_lines"))
     removed = F.arrow_udf(_aligned, "array<int>")("lines", "sizes", "first_lines")
     return (pairs.join(rows, "doc_id").join(earlier, "first_id")

@@ -112,6 +112,26 @@ def test_a_line_goes_from_all_later_documents_however_many_have_it(spark, n):
     assert found == {i: text if i == 0 else text.split("\n")[0] for i, text in rows}
 
 
+def test_blocks_of_short_lines_go_from_the_later_document(spark):
+    verse = [f"short line {i}" for i in range(9)]  # made up; four of them have 48 characters, three have 36
+    rows = [(1, "\n".join(verse)), (2, "\n".join(verse)), (3, "\n".join(["new", *verse[2:6], "end"])),
+            (4, "\n".join(["new", *verse[2:5], "end"]))]
+    found = {r.doc_id: r.text for r in lines.remove_repeated_lines(_table(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "", 3: "new\nend", 4: rows[3][1]}
+
+
+def test_every_block_that_is_long_enough_holds_a_shortest_run():
+    rng = random.Random(6)
+    for _ in range(200):
+        sizes = [rng.choice((0, 0, 3, 12, 25, 39, 40, 90)) for _ in range(rng.randint(0, 12))]
+        runs = lines.shortest_runs(sizes)
+        assert all(sum(sizes[at:at + n]) >= lines.MIN_CHARS for at, n in runs)
+        for i in range(len(sizes)):
+            for j in range(i, len(sizes)):
+                held = any(i <= at and at + n <= j + 1 for at, n in runs)
+                assert held == (sum(sizes[i:j + 1]) >= lines.MIN_CHARS)
+
+
 def test_alignment_rises_on_both_sides():
     rng = random.Random(5)
     for _ in range(300):
