@@ -55,7 +55,7 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     models = language.fit_languages(docs.filter(~held_out))
-    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), models).alias("found"))
+    found = language.with_language(docs.select("doc_id", "text", held_out.alias("held_out")), models, "found")
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score",
                         "found.cross_entropy", "found.accepted")
 

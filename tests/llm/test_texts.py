@@ -124,6 +124,23 @@ def test_languages_are_told_apart(spark, sf001_dir):
         assert 0 <= row.f.score <= 1
 
 
+def test_models_in_tables_keep_all_ngrams_and_score_alike(spark):
+    # Made-up languages: one with very many texts, and a small one whose n-grams are all rarer.
+    rng = random.Random(9)
+    texts = [(i, " ".join("".join(rng.choices("abcdeé", k=4)) for _ in range(30)), "big") for i in range(80)]
+    texts += [(100 + i, " ".join("".join(rng.choices("vwxyz日", k=4)) for _ in range(5)), "small") for i in range(6)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    odd = _table(spark, [*ODD_TEXTS, "123 !!", "vwxy abcd zzzz", "q"]).select("doc_id", "text")
+    rows = docs.select("doc_id", "text").unionByName(odd.withColumn("doc_id", F.col("doc_id") + 1000))
+    in_memory, in_tables = (
+        {r.doc_id: r.f for r in language.with_language(rows, language.fit_languages(docs, n), "f").collect()} for n in (10**6, 100))
+    assert {in_tables[i].lang for i, _, lang in texts if lang == "small"} == {"small"}
+    assert in_memory.keys() == in_tables.keys()
+    for i, f in in_memory.items():
+        assert (in_tables[i].lang, in_tables[i].score) == (f.lang, pytest.approx(f.score, abs=1e-3))
+        assert in_tables[i].cross_entropy == (f.cross_entropy and pytest.approx(f.cross_entropy, rel=1e-4))
+
+
 def test_nothing_learned_gives_no_language(spark):
     learned = language.fit_languages(spark.createDataFrame([(1, None, "en"), (2, "x", None)], "doc_id bigint, text string, lang string"))
     assert {r[0] for r in _table(spark, ODD_TEXTS).select(language.identify(F.col("text"), learned)["lang"]).collect()} == {"und"}
