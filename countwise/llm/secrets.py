@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that removes false findings.
 
-Long words with a digit are candidates. The forest, trained from labelled
+The values in long words with a digit are candidates, and so is any value after
+an assignment or a word that announces a secret. The forest, trained from labelled
 findings, judges each by its length, its changes between kinds of characters,
 how much of it dictionary words cover, whether it looks like a path or an
 address, and the words before it. Everything runs as DataFrame operations.
@@ -15,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Fewest characters of a candidate.
+#: Fewest characters of a word with a digit whose values are candidates anywhere.
 MIN_CHARS = 12
 
 #: Most frequent words that count as a dictionary, and their fewest letters.
@@ -28,20 +29,45 @@ LABELLED_FINDINGS = 10_000
 #: Words that announce a secret.
 ANNOUNCING = "key|token|secret|passw|pwd|credential|auth"
 
+#: An assignment right before a value, and one value of a word with the marks
+#: before it. Equals signs that end a value belong to it.
+ASSIGNED = r"[=:]\s*[\"'`]*$"
+VALUE = r"[\"'`=:,;&]*[^\"'`=:,;&]+(?:=+(?=$|[\"'`,;&]))?"
+
 FEATURES = ("length", "transitions", "digits", "upper", "hexadecimal", "dictionary", "path", "announced", "assigned")
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, word_no, candidate, before): every word of ``docs`` with at
-    least MIN_CHARS characters and a digit, with the two words before it. Null
-    and empty texts have none."""
-    words = F.split(F.col("text"), r"\s+")
-    numbered = F.transform(F.col("words"), lambda w, i: F.when(
-        (F.length(w) >= MIN_CHARS) & w.rlike("[0-9]"), F.struct(i.alias("word_no"), w.alias("candidate"))))
-    found = (docs.select("doc_id", words.alias("words"))
-             .select("doc_id", "words", F.explode(F.filter(numbered, lambda x: x.isNotNull())).alias("c")))
-    before = F.slice("words", F.greatest(F.col("c.word_no") - 1, F.lit(1)), F.least(F.col("c.word_no"), F.lit(2)))
-    return found.select("doc_id", "c.word_no", "c.candidate", F.array_join(before, " ").alias("before"))
+    """(doc_id, word_no, candidate, before): the values that may be secrets, with
+    the two values before them in their word; the first two have the two words
+    before theirs, too.
+
+    Words are cut into values at quotes, ``=``, ``:``, ``,``, ``;`` and ``&``.
+    Null and empty texts have none.
+    """
+    def long_word(word: Column) -> Column:
+        return (F.length(word) >= MIN_CHARS) & word.rlike("[0-9]")
+
+    def worth_cutting(word: Column, i: Column) -> Column:
+        before = F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1))
+        return F.when(long_word(word) | F.concat_ws(" ", before, word).rlike(f"(?i)[=:]|{ANNOUNCING}"),
+                      F.struct(i.alias("word_no"), word.alias("word"), before.alias("before")))
+
+    def with_before(part: Column, i: Column) -> Column:
+        near = F.concat_ws("", F.get("parts", i - 2), F.get("parts", i - 1))
+        return F.struct(part.alias("part"), F.when(i < 2, F.concat("before", F.lit(" "), near)).otherwise(near).alias("before"))
+
+    words = (docs.select("doc_id", F.split(F.col("text"), r"\s+").alias("words"))
+             .select("doc_id", F.explode(F.filter(F.transform("words", worth_cutting), lambda x: x.isNotNull())).alias("w"))
+             .select("doc_id", "w.word_no", "w.before", long_word(F.col("w.word")).alias("long"),
+                     F.regexp_extract_all("w.word", F.lit(VALUE), F.lit(0)).alias("parts")))
+    values = (words.select("doc_id", "word_no", "long", F.explode(F.transform("parts", with_before)).alias("v"))
+              .withColumn("marks", F.regexp_extract("v.part", "^[\"'`=:,;&]*", 0))
+              .select("doc_id", "word_no", "long", F.expr("substring(v.part, length(marks) + 1)").alias("candidate"),
+                      F.concat("v.before", "marks").alias("before")))
+    hinted = F.col("before").rlike(f"(?i){ANNOUNCING}") | F.col("before").rlike(ASSIGNED)
+    return (values.filter(F.col("candidate").rlike(r"\w") & (F.col("long") | hinted))
+            .select("doc_id", "word_no", "candidate", "before"))
 
 
 def frequent_words(docs: DataFrame) -> list[str]:
@@ -54,7 +80,7 @@ def frequent_words(docs: DataFrame) -> list[str]:
 def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     """``candidates`` with the columns FEATURES."""
     word = F.col("candidate")
-    value = F.regexp_extract(word, r"([\w+/\-]+=*)\W*$", 1)  # without quotes and "name="
+    value = F.regexp_replace(word, r"^\W+|\W+$", "")  # without brackets and full stops
     length = F.greatest(F.length(value), F.lit(1))
 
     def share(pattern: str) -> Column:
@@ -69,8 +95,8 @@ def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
         "hexadecimal": share("[0-9a-f]"),
         "dictionary": 1 - F.length(F.regexp_replace(F.lower(value), known, "")) / length,
         "path": word.rlike(r"://|@|/.*/|\.[a-z]{2,5}\b").cast("double"),
-        "announced": F.concat_ws(" ", "before", word).rlike(f"(?i){ANNOUNCING}").cast("double"),
-        "assigned": F.concat_ws(" ", "before", word).rlike(r"[=:]\s*\W?[\w+/\-]+=*\W*$").cast("double"),
+        "announced": F.concat("before", word).rlike(f"(?i){ANNOUNCING}").cast("double"),
+        "assigned": F.col("before").rlike(ASSIGNED).cast("double"),
     })
 
 
@@ -78,7 +104,7 @@ def train(findings: DataFrame, seed: int = 7) -> PipelineModel:
     """A forest from labelled findings: FEATURES and ``is_secret`` (boolean).
     Findings without a label are left out; at most LABELLED_FINDINGS of each
     class are used, by the hash of the candidate."""
-    order = (F.xxhash64("candidate"), "doc_id", "word_no")
+    order = (F.xxhash64("candidate"), "doc_id", "word_no", "before")
     labelled = None
     for secret in (True, False):
         part = findings.filter(F.col("is_secret") == secret).orderBy(*order).limit(LABELLED_FINDINGS)

@@ -184,3 +184,15 @@ def test_secrets_are_told_from_other_long_words(spark):
     found = secrets.judge(rows.drop("is_secret"), forest).filter("doc_id % 2 = 1").collect()
     assert {r.doc_id for r in found if r.is_secret} == {i for i in range(60) if i % 2}
     assert {r.doc_id for r in found} >= {100 + i for i in range(60) if i % 2}
+
+
+def test_each_value_that_may_be_a_secret_is_a_candidate(spark):
+    # Invented credentials, only for this test.
+    texts = ["password: hunter2", 'my passwd is "correcthorse" ok', '{"user":"bob","apiKey":"QWxhZGRpbg==","n":1}',
+             "go?token=abcdefgh&id=77", "plain words only", "long-word-1234567 here", None, ""]
+    found: dict[int, set[str]] = {}
+    for r in secrets.find_candidates(_table(spark, texts)).collect():
+        found.setdefault(r.doc_id, set()).add(r.candidate)
+    assert found[0] == {"hunter2"} and "correcthorse" in found[1]
+    assert found[2] >= {"bob", "QWxhZGRpbg=="} and found[3] >= {"abcdefgh", "77"}
+    assert found[5] == {"long-word-1234567"} and not found.keys() & {4, 6, 7}
