@@ -4,7 +4,8 @@ A byte goes if a string of ``LENGTH`` bytes around it also starts in an earlier
 document. To bring equal strings together, each string of ``LENGTH`` bytes is
 filed under the smallest gram hash inside it, which is the same wherever the
 string occurs. Strings next to each other mostly share that gram, so a document
-becomes a row of short blocks. Blocks under a gram that several documents have
+becomes a row of short blocks. If the blocks under a gram that several documents
+have all agree in their content hash, they are repeats as a whole. If not, they
 are sorted with a suffix array, whose neighbours with a common prefix of
 ``LENGTH`` bytes are the repeats.
 """
