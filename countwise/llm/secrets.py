@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countwise.llm.storage import stored
+
 #: Fewest characters of a word with a digit whose values are candidates anywhere.
 MIN_CHARS = 12
 
@@ -100,23 +102,33 @@ def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     })
 
 
-def train(findings: DataFrame, seed: int = 7) -> PipelineModel:
+def train(findings: DataFrame, seed: int = 7) -> PipelineModel | None:
     """A forest from labelled findings: FEATURES and ``is_secret`` (boolean).
     Findings without a label are left out; at most LABELLED_FINDINGS of each
-    class are used, by the hash of the candidate."""
+    class are used, by the hash of the candidate. Without any labelled finding
+    there is no forest (None)."""
     order = (F.xxhash64("candidate"), "doc_id", "word_no", "before")
     labelled = None
     for secret in (True, False):
         part = findings.filter(F.col("is_secret") == secret).orderBy(*order).limit(LABELLED_FINDINGS)
         labelled = part if labelled is None else labelled.unionByName(part)
-    labelled = labelled.select(*FEATURES, F.col("is_secret").cast("double").alias("label"))
+    labelled = stored(labelled.select(*FEATURES, F.col("is_secret").cast("double").alias("label")), "findings")
+    if labelled.isEmpty():
+        return None
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep"),
         RandomForestClassifier(numTrees=24, maxDepth=6, seed=seed)]).fit(labelled)
 
 
-def judge(candidates: DataFrame, forest: PipelineModel) -> DataFrame:
-    """(doc_id, word_no, candidate, probability, is_secret) of candidates with features."""
+def judge(candidates: DataFrame, forest: PipelineModel | None) -> DataFrame:
+    """(doc_id, word_no, candidate, probability, is_secret) of candidates with features.
+
+    A forest that has seen no secret gives every candidate the probability 0.
+    Without a forest nothing is judged: both columns are null."""
+    if forest is None:
+        return candidates.select("doc_id", "word_no", "candidate", F.lit(None).cast("double").alias("probability"),
+                                 F.lit(None).cast("boolean").alias("is_secret"))
     return forest.transform(candidates).select(
-        "doc_id", "word_no", "candidate", vector_to_array("probability")[1].alias("probability"),
+        "doc_id", "word_no", "candidate",
+        F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("probability"),
         (F.col("prediction") == 1).alias("is_secret"))

@@ -186,6 +186,16 @@ def test_secrets_are_told_from_other_long_words(spark):
     assert {r.doc_id for r in found} >= {100 + i for i in range(60) if i % 2}
 
 
+@pytest.mark.parametrize("labels, expected", [([False] * 4, (0.0, False)), ([None] * 4, (None, None)), ([], None)])
+def test_findings_of_one_class_or_none_still_give_a_result(spark, labels, expected):
+    # Invented credentials, only for this test.
+    docs = spark.createDataFrame([(i, f"token=abc{i}def{i}ghi{i}", x) for i, x in enumerate(labels)],
+                                 "doc_id bigint, text string, is_secret boolean")
+    rows = secrets.with_features(secrets.find_candidates(docs), secrets.frequent_words(docs)).join(docs.drop("text"), "doc_id")
+    found = secrets.judge(rows.drop("is_secret"), secrets.train(rows)).collect()
+    assert {(r.probability, r.is_secret) for r in found} == ({expected} if labels else set())
+
+
 def test_each_value_that_may_be_a_secret_is_a_candidate(spark):
     # Invented credentials, only for this test.
     texts = ["password: hunter2", 'my passwd is "correcthorse" ok', '{"user":"bob","apiKey":"QWxhZGRpbg==","n":1}',
