@@ -38,12 +38,24 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
+def _numbered(lines: list[int]) -> list[tuple[int, int]]:
+    """Each line with the number of equal lines before it."""
+    seen: Counter[int] = Counter()
+    found = []
+    for line in lines:
+        found.append((line, seen[line]))
+        seen[line] += 1
+    return found
+
+
 def align(left: list[int], right: list[int]) -> list[tuple[int, int]]:
     """Patience diff: pairs of positions of equal lines, rising on both sides.
 
     Equal lines at both ends are matched first. Between them, the lines that
     occur once on each side are matched in the longest common order, and every
-    gap so made is treated likewise.
+    gap so made is treated likewise. In a gap without such lines, the n-th
+    occurrence of a line may match the n-th on the other side. So no line is
+    left on both sides of a gap.
     """
     found, gaps = [], [(0, len(left), 0, len(right))]
     while gaps:
@@ -60,6 +72,9 @@ def align(left: list[int], right: list[int]) -> list[tuple[int, int]]:
         place = {line: j for j, line in enumerate(right[b:b_end], b) if once_right[line] == 1}
         anchors = _increasing([(i, place[line]) for i, line in enumerate(left[a:a_end], a)
                                if once[line] == 1 and line in place])
+        if not anchors:
+            place = {line: j for j, line in enumerate(_numbered(right[b:b_end]), b)}
+            anchors = _increasing([(i, place[line]) for i, line in enumerate(_numbered(left[a:a_end]), a) if line in place])
         if anchors:
             found += anchors
             for (i, j), (i_end, j_end) in zip([(a - 1, b - 1), *anchors], [*anchors, (a_end, b_end)]):

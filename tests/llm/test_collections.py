@@ -140,6 +140,15 @@ def test_alignment_rises_on_both_sides():
         assert all(a[i] == b[j] for i, j in pairs)
         assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
         assert lines.align(a, a) == [(i, i) for i in range(len(a))]
+        for (i, j), (i_end, j_end) in zip([(-1, -1), *pairs], [*pairs, (len(a), len(b))]):
+            assert not set(a[i + 1:i_end]) & set(b[j + 1:j_end])  # nothing shared is left in a gap
+
+
+def test_lines_that_repeat_in_a_document_go_from_the_later_one(spark):
+    line = "A made-up line of more than forty characters, held twice."
+    rows = [(1, f"a\n{line}\nb\n{line}\nc"), (2, f"d\n{line}\ne\n{line}\nf"), (3, f"{line}\ng\n{line}\nh\n{line}\ni")]
+    found = {r.doc_id: r.text for r in lines.remove_repeated_lines(_table(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "d\ne\nf", 3: f"g\nh\n{line}\ni"}
 
 
 def test_hilbert_curve_visits_each_cell_next_to_the_last():
