@@ -26,7 +26,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     nothing is left."""
     cut = lines.remove_repeated_lines(docs)
     changed = F.col("n_removed_lines") > 0
-    return (cut.filter(~changed | (F.trim("text") != ""))
+    return (cut.filter(~changed | F.col("text").rlike(r"\S"))
             .withColumn("n_chars", F.when(changed, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
             .select(docs.columns))
 

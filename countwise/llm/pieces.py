@@ -12,6 +12,7 @@ from __future__ import annotations
 import codecs
 import functools
 from array import array
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -23,9 +24,16 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁"
 
-#: Words kept with their tokens in each Python worker.
-CACHED_WORDS = 500_000
+#: Words kept with their tokens, and pairs of tokens kept with whether they may
+#: stand together, in each Python worker: about 40 MB when full.
+CACHED_WORDS = 100_000
+CACHED_PAIRS = 150_000
 
+#: Longest word that is kept.
+CACHED_CHARS = 32
+
+#: Texts whose tokens are held as Python objects at once.
+TEXTS = 256
 
 codecs.register_error("one mark a byte", lambda error: ("\ufffd", error.start + 1))
 
@@ -96,6 +104,8 @@ class PieceModel(dict):
     def compatible(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their joined text is merged."""
         a, b = self.texts[left], self.texts[right]
+        if len(self.fits) >= CACHED_PAIRS:
+            self.fits.clear()
         fit = self.fits[left * self.size + right] = self.merge(a + b) == [a, b]
         return fit
 
@@ -137,7 +147,7 @@ class PieceModel(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = array("i", self.encode_word(SPACE + word.replace(" ", SPACE))).tobytes()
-        if len(word) <= 64:
+        if len(word) <= CACHED_CHARS:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = ids
@@ -186,6 +196,9 @@ def round_trip(text: Column, model: bytes) -> Column:
     model file. A null text counts as empty: no ids and an empty text."""
 
     def run(texts: pa.Array) -> pa.Array:
+        return _in_parts(texts, part)
+
+    def part(texts: pa.Array) -> pa.Array:
         pieces = _model(model)
         ids = [pieces.encode(text.as_py() or "") for text in texts]
         decoded = pa.array([pieces.decode(x.tolist()) for x in ids], pa.string())
@@ -199,7 +212,7 @@ def encode(text: Column, model: bytes) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         pieces = _model(model)
-        return _lists([pieces.encode(text.as_py() or "") for text in texts])
+        return _in_parts(texts, lambda part: _lists([pieces.encode(text.as_py() or "") for text in part]))
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -214,6 +227,11 @@ def decode(ids: Column, model: bytes) -> Column:
     return F.arrow_udf(run, "string")(ids)
 
 
+def _in_parts(texts: pa.Array, run: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``run`` over TEXTS texts at a time."""
+    return pa.concat_arrays([run(texts[i:i + TEXTS]) for i in range(0, max(len(texts), 1), TEXTS)])
+
+
 def _lists(ids: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))

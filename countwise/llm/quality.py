@@ -28,8 +28,10 @@ BUCKETS = 1 << 14
 #: number of documents to draw are taken from. The model of all texts reads all.
 LABELLED_TEXTS = 20_000
 
-#: Words kept with their hashes in each Python worker.
-CACHED_WORDS = 300_000
+#: Words kept with their hashes in each Python worker, about 15 MB when full, and
+#: the longest word that is kept.
+CACHED_WORDS = 60_000
+CACHED_CHARS = 32
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _REPEAT = 1
@@ -39,7 +41,11 @@ class _WordHashes(dict):
     """The hashes of a word's parts (letters and digits, or signs) as bytes."""
 
     def __missing__(self, word: str) -> bytes:
-        value = self[word] = np.array([zlib.crc32(t.encode()) for t in _TOKEN.findall(word)], np.uint64).tobytes()
+        value = np.array([zlib.crc32(t.encode()) for t in _TOKEN.findall(word)], np.uint64).tobytes()
+        if len(word) <= CACHED_CHARS:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
 
@@ -53,8 +59,6 @@ def features(text: str) -> np.ndarray:
     of letters and digits, or of signs, in lower case. A word equal to the one
     before it is read as a repeat mark, whatever the word."""
     known = _hashes()
-    if len(known) > CACHED_WORDS:
-        known.clear()
     words = np.frombuffer(b"".join(map(known.__getitem__, text.lower().split())), np.uint64).copy()
     words[1:][words[1:] == words[:-1]] = _REPEAT
     pairs = words[:-1] * np.uint64(0x9E3779B1) + words[1:] + np.uint64(7)
