@@ -1,19 +1,21 @@
 """The operators applied to the whole ``documents`` table of a data folder.
 
-Each query is ``query(spark, data_dir) -> DataFrame`` with one row per
-document, whose texts, spans and token lists are shortened to counts and
-SHA-256 digests.
+Each query is ``query(spark, data_dir) -> DataFrame``. Those with one row per
+document shorten its texts, spans and token lists to counts and SHA-256
+digests. ``vector_codes`` reads the ``embeddings`` table instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import decontamination, language, lines, pieces, quality, repetition, sharding, simhash, substrings
+from countwise.llm import (codes, decontamination, language, lines, phrases, pieces, quality, repetition, sharding, simhash,
+                           substrings)
 from countwise.llm.storage import stored
 
 
@@ -114,3 +116,25 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
                         F.coalesce(F.array_size("spans"), F.lit(0)).cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most often."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of four bytes and what it loses, by itself and over
+    all embeddings of its label."""
+    vectors = stored(_table(spark, data_dir, "embeddings").select("vec_id", "label", codes.to_integers(F.col("embedding")).alias("numbers"))
+                     .filter("numbers is not null"), "vectors")
+    books = codes.fit_codebooks(vectors)
+    if books is None:
+        found = vectors.select("vec_id", "label", F.lit("").alias("code"), F.lit(0).cast("long").alias("error"))
+    else:
+        coded = vectors.withColumn("c", codes.encode(F.col("numbers"), books))
+        found = stored(coded.select("vec_id", "label", F.lower(F.hex("c.code")).alias("code"), "c.error"), "codes")
+    digest = hashlib.sha256(b"" if books is None else ",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    totals = found.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return (found.join(totals, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
