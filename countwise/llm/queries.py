@@ -14,8 +14,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import (codes, decontamination, language, lines, phrases, pieces, quality, repetition, sharding, simhash,
-                           substrings)
+from countwise.llm import (codes, decontamination, language, lines, overlaps, phrases, pieces, quality, repetition, sharding,
+                           simhash, substrings)
 from countwise.llm.storage import stored
 
 
@@ -138,3 +138,8 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = found.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
     return (found.join(totals, F.col("label").eqNullSafe(F.col("of_label")))
             .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by the shingles they share."""
+    return overlaps.overlapping(_table(spark, data_dir, "documents"))
