@@ -27,36 +27,25 @@ SHINGLE_WORDS = 3
 #: Least share, in percent, of the shingles of two sets that both must have.
 SIMILARITY = 90
 
+#: Bits of a set's sketch. Two sets differ in no fewer shingles than sketch bits.
+SKETCH_BITS = 256
+
 #: Sets from which a shingle is filed last, as it tells little.
 COMMON = 100
 
 #: Sets compared with one other set in a task, before its text is sent to more.
 COMPARED = 500
 
-#: Words kept with their hashes in each Python worker.
-CACHED_WORDS = 60_000
-
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_HASHES = _WordHashes()
-
-
 def shingles(text: str) -> np.ndarray:
     """Hashes of a text's distinct shingles, in order. A text of fewer words has
     all of them as one shingle; one without words has none."""
     words = text.encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     width = min(SHINGLE_WORDS, len(words))
     found = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
@@ -65,34 +54,34 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(found * _MIX)
 
 
-def _quarter(batches):
-    """The quarter of all shingles with the smallest hashes. Sets are filed under
-    small hashes first, so others need no counting."""
+def _counted(batches):
+    """How many texts of a batch have each shingle."""
     for batch in batches:
         found = [shingles(t.as_py() or "") for t in batch["text"]]
-        found = np.concatenate([*(x[:np.searchsorted(x, np.uint64(1 << 62))] for x in found), np.empty(0, np.uint64)])
-        hashes, n = np.unique(found, return_counts=True)
+        hashes, n = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
         yield pa.record_batch({"hash": pa.array(hashes.view(np.int64)), "n": pa.array(n)})
 
 
 def _described(text: Column, common: np.ndarray) -> Column:
-    """A set's size, a digest of it (null if it is empty) and the shingles that
-    it is filed under. Linked sets have one of these in common."""
+    """A set's size, a digest of it (null if it is empty), its sketch and the
+    shingles that it is filed under. Linked sets have one of these in common."""
 
     def run(texts: pa.Array) -> pa.Array:
-        sizes, digests, filed = [], [], []
+        sizes, digests, sketches, filed = [], [], [], []
         for text in texts:
             found = shingles(text.as_py() or "")
             late = in_buckets(found, common)
             first = np.concatenate((found[~late], found[late]))[:len(found) * (100 - SIMILARITY) // 100 + 1]
             sizes.append(len(found))
             digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
+            odd = np.bincount((found >> np.uint64(32)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+            sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
             filed.append(first.view(np.int64))
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(filed, pa.list_(pa.int64()))],
-            names=["size", "digest", "filed"])
+            [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.list_(pa.int64())),
+             pa.array(filed, pa.list_(pa.int64()))], names=["size", "digest", "sketch", "filed"])
 
-    return F.arrow_udf(run, "struct<size: bigint, digest: binary, filed: array<bigint>>")(text)
+    return F.arrow_udf(run, "struct<size: bigint, digest: binary, sketch: array<bigint>, filed: array<bigint>>")(text)
 
 
 def _shared(left: Column, right: Column) -> Column:
@@ -106,17 +95,26 @@ def _shared(left: Column, right: Column) -> Column:
     return F.arrow_udf(run, "bigint")(left, right)
 
 
-def compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``pairs`` (a, b and more) with ``gap``, the number of shingles that only one
-    of the two has, from their sizes ``size_a`` and ``size_b``.
+def _linked(gap: str = "gap", sizes: str = "size_a + size_b") -> str:
+    return f"{100 + SIMILARITY} * ({gap}) <= {100 - SIMILARITY} * ({sizes})"
+
+
+def compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) that may be linked by size and sketch, as (a, b, size_a,
+    size_b, gap); ``gap`` is the number of shingles that only one of the two has.
 
     The text of a ``b`` in many pairs is sent to several tasks, so that none has
     to compare them all.
     """
-    texts = docs.select("doc_id", "text")
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"),
+                                       F.col("sketch").alias(f"sketch_{side}")), side)
+    bits = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_BITS // 64))
+    pairs = stored(pairs.filter(_linked(f"greatest(abs(size_a - size_b), {bits})")).select("a", "b", "size_a", "size_b"), "near-pairs")
     spread = pairs.groupBy("b").agg(F.ceil(F.count("*") / COMPARED).cast("int").alias("tasks"))
     pairs = stored_side(pairs.join(spread, "b").withColumn("task", F.pmod(F.xxhash64("a"), "tasks").cast("int")), "pairs")
     others = stored_side(spread.select("b", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task")), "others")
+    texts = docs.select("doc_id", "text")
     left = texts.join(pairs, texts["doc_id"] == pairs["a"]).drop("doc_id").withColumnRenamed("text", "text_a")
     right = texts.join(others, texts["doc_id"] == others["b"]).drop("doc_id").withColumnRenamed("text", "text_b")
     both = left.hint("merge").join(right, ["b", "task"]).withColumn("both", _shared(F.col("text_a"), F.col("text_b")))
@@ -124,10 +122,6 @@ def compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                   .select("a", "b", "size_a", "size_b", "gap"), "compared")
 
 
-def _linked(gap: str = "gap", sizes: str = "size_a + size_b") -> str:
-    return f"{100 + SIMILARITY} * ({gap}) <= {100 - SIMILARITY} * ({sizes})"
-
-
 def _open_pairs(entries: DataFrame, groups: DataFrame, answers: DataFrame) -> DataFrame:
     """The pairs that may be linked, but are in different groups so far."""
     members = stored(entries.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
@@ -152,7 +146,7 @@ def _open_pairs(entries: DataFrame, groups: DataFrame, answers: DataFrame) -> Da
         f" and {_linked('abs(size_a - size)', 'size_a + size')}"
         # Two sets differ by no less than their distances to one leader do.
         f" and (leader is null or leader_a is null or leader <> leader_a or {_linked('abs(gap_a - gap)', 'size_a + size')})")
-    return found.select("a", F.col("id").alias("b"), "size_a", F.col("size").alias("size_b")).distinct()
+    return found.select("a", F.col("id").alias("b")).distinct()
 
 
 def overlapping(docs: DataFrame) -> DataFrame:
@@ -165,20 +159,19 @@ def overlapping(docs: DataFrame) -> DataFrame:
     before any comparison. Rows that repeat a doc_id need equal texts.
     """
     docs = docs.select("doc_id", "text")
-    common = frequent_buckets(docs.select("text").mapInArrow(_quarter, "hash bigint, n bigint"), COMMON)
+    common = frequent_buckets(docs.select("text").mapInArrow(_counted, "hash bigint, n bigint"), COMMON)
     rows = stored(docs.select("doc_id", _described(F.col("text"), common).alias("s")).select("doc_id", "s.*"), "shingle-sets")
     sets = stored(rows.filter("digest is not null").groupBy("digest")
-                  .agg(F.min(F.struct("doc_id", "size", "filed")).alias("s")).select("digest", "s.*"), "distinct-sets")
+                  .agg(F.min(F.struct("doc_id", "size", "sketch", "filed")).alias("s")).select("digest", "s.*"), "distinct-sets")
     entries = sets.select(F.col("doc_id").alias("id"), "size", F.posexplode("filed").alias("at", "shingle"))
     lists = entries.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     entries = stored(entries.join(lists.select("shingle", "first"), "shingle"), "index")
-    leaders = entries.filter("first < id").groupBy("id", "size").agg(F.min("first").alias("b"))
-    leaders = leaders.join(sets.select(F.col("doc_id").alias("b"), F.col("size").alias("size_b")), "b")
-    answers = compare(leaders.select(F.col("id").alias("a"), "b", F.col("size").alias("size_a"), "size_b"), docs)
+    leaders = entries.filter("first < id").groupBy(F.col("id").alias("a")).agg(F.min("first").alias("b"))
+    answers = compare(leaders, sets, docs)
     links = answers.filter(_linked()).select("a", "b")
     groups = connected_components(links)
     more = compare(_open_pairs(entries, groups.withColumnRenamed("node", "id"),
-                               answers.select(F.col("a").alias("id"), F.col("b").alias("leader"), "gap")), docs).filter(_linked())
+                               answers.select(F.col("a").alias("id"), F.col("b").alias("leader"), "gap")), sets, docs).filter(_linked())
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more.select("a", "b")))
     found = (sets.select("digest", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
