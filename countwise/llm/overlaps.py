@@ -28,7 +28,7 @@ SHINGLE_WORDS = 3
 SIMILARITY = 90
 
 #: Bits of a set's sketch. Two sets differ in no fewer shingles than sketch bits.
-SKETCH_BITS = 256
+SKETCH_BITS = 1024
 
 #: Sets from which a shingle is filed last, as it tells little.
 COMMON = 100

@@ -110,6 +110,17 @@ RECON_LINE_SCHEMA = T.StructType([
     T.StructField("amount", T.StringType()),
 ])
 
+# Uploaded workbooks as files; ``role`` is count, base or other.
+WORKBOOK_SCHEMA = T.StructType([
+    T.StructField("workbook_id", T.LongType()),
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("role", T.StringType()),
+    T.StructField("upload_order", T.IntegerType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("uploaded_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 MATERIAL_SCHEMA = T.StructType([
     T.StructField("sku", T.StringType()),
     T.StructField("description", T.StringType()),
@@ -124,6 +135,7 @@ TABLE_SCHEMAS = {
     "recon_files": RECON_FILE_SCHEMA,
     "recon_lines": RECON_LINE_SCHEMA,
     "materials": MATERIAL_SCHEMA,
+    "workbooks": WORKBOOK_SCHEMA,
 }
 
 # Column order of the canonical ledger.

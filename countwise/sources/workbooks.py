@@ -2,7 +2,7 @@
 
 Spark has no spreadsheet source, so the files are listed and loaded with the
 ``binaryFile`` source and decoded on the executors by ``mapInPandas``: one
-workbook per row, first sheet only, header in row one.  Cells keep their text
+workbook (or a share of a large one) per row, first sheet only, header in row one.  Cells keep their text
 as written (numbers as their shortest decimal form), so the ledger applies the
 same cell rules to workbooks as to any other raw line table.
 
@@ -14,6 +14,7 @@ cells are simply absent from the XML).
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import zipfile
@@ -67,8 +68,17 @@ _ROW, _CELL, _VALUE, _INLINE, _TEXT = _M + "row", _M + "c", _M + "v", _M + "is",
 _DIGITS = "0123456789"
 
 
-def first_sheet_rows(data: bytes) -> dict[int, dict[int, str]]:
-    """Cells of the workbook's first sheet as {row number: {column: text}}."""
+#: Start of a row, and the tags around all of them, whatever their prefix.
+_ROW_START = re.compile(rb"<(?:\w+:)?row[\s/>]")
+_SHEET_START = re.compile(rb"<(?:(\w+):)?worksheet[^>]*>")
+_ROWS_END = re.compile(rb"</(?:\w+:)?sheetData\s*>")
+
+#: Bytes of a sheet that are parsed at once.
+SLICE_BYTES = 4 << 20
+
+
+def _first_sheet(data: bytes) -> tuple[bytes, list[str]]:
+    """The XML of the workbook's first sheet and the strings that its cells share."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         workbook = ET.fromstring(z.read("xl/workbook.xml"))
         first = workbook.find("m:sheets/m:sheet", _NS)
@@ -80,7 +90,53 @@ def first_sheet_rows(data: bytes) -> dict[int, dict[int, str]]:
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = ["".join(t.text or "" for t in si.iter(_TEXT)) for si in sst]
-        sheet = ET.fromstring(z.read(posixpath.normpath(sheet_path)))
+        return z.read(posixpath.normpath(sheet_path)), shared
+
+
+def _next_row(sheet: bytes, at: int, end: int) -> int:
+    """Where the next row starts at or after ``at``."""
+    found = _ROW_START.search(sheet, at, end)
+    return found.start() if found else end
+
+
+def sheet_slices(sheet: bytes, part: int = 0, parts: int = 1) -> Iterator[ET.Element]:
+    """The rows of one of ``parts`` shares of a sheet, parsed SLICE_BYTES at a
+    time. Every row is in exactly one share."""
+    root = _SHEET_START.search(sheet)
+    ends = _ROWS_END.search(sheet)
+    if root is None or ends is None:  # no rows, or an encoding that can't be cut by bytes
+        if part == 0:
+            yield ET.fromstring(sheet)
+        return
+    end = ends.start()
+    start = _next_row(sheet, 0, end)
+    at = _next_row(sheet, start + (end - start) * part // parts, end)
+    stop = _next_row(sheet, start + (end - start) * (part + 1) // parts, end)
+    close = b"</" + (root[1] + b":" if root[1] else b"") + b"worksheet>"
+    while at < stop:
+        to = _next_row(sheet, min(at + SLICE_BYTES, stop), stop)
+        yield ET.fromstring(root[0] + sheet[at:to] + close)
+        at = to
+
+
+def _header_row(sheet: bytes) -> Iterator[ET.Element]:
+    """The first row alone."""
+    at = _next_row(sheet, 0, len(sheet))
+    ends = _ROWS_END.search(sheet)
+    stop = ends.start() if ends else len(sheet)
+    return sheet_slices(sheet[:_next_row(sheet, at + 1, stop)] + b"</sheetData>" if ends else sheet)
+
+
+def first_sheet_rows(data: bytes) -> dict[int, dict[int, str]]:
+    """Cells of the workbook's first sheet as {row number: {column: text}}."""
+    sheet, shared = _first_sheet(data)
+    rows: dict[int, dict[int, str]] = {}
+    for part in sheet_slices(sheet):
+        rows.update(_cells(part, shared))
+    return rows
+
+
+def _cells(sheet: ET.Element, shared: list[str]) -> dict[int, dict[int, str]]:
     rows: dict[int, dict[int, str]] = {}
     columns: dict[str, int] = {}
     for row in sheet.iter(_ROW):
@@ -129,12 +185,15 @@ def find_warehouse_header(headers: list[str], keywords: list[str] = WAREHOUSE_KE
     return None
 
 
-def decode_workbook(data: bytes, header_map: dict[str, str] = HEADER_TO_COLUMN,
-                    keywords: list[str] = WAREHOUSE_KEYWORDS) -> tuple[list[str], str | None, list[tuple]]:
+def decode_workbook(data: bytes, header_map: dict[str, str] = HEADER_TO_COLUMN, keywords: list[str] = WAREHOUSE_KEYWORDS,
+                    part: int = 0, parts: int = 1) -> tuple[list[str], str | None, Iterator[tuple]]:
     """Headers as written, the warehouse header and one tuple of raw cells
-    (row_no, *LINE_COLUMNS) per sheet row below the header."""
-    rows = first_sheet_rows(data)
-    header_cells = rows.get(1, {})
+    (row_no, *LINE_COLUMNS) per sheet row below the header, for one of ``parts``
+    shares of the rows."""
+    sheet, shared = _first_sheet(data)
+    header_cells: dict[int, str] = {}
+    for row in _header_row(sheet):
+        header_cells.update(_cells(row, shared).get(1, {}))
     width = max(header_cells) + 1 if header_cells else 0
     headers = [header_cells.get(i, "") for i in range(width)]
     stripped = [h.strip() for h in headers]
@@ -142,22 +201,43 @@ def decode_workbook(data: bytes, header_map: dict[str, str] = HEADER_TO_COLUMN,
     wh = find_warehouse_header(headers, keywords)
     if wh is not None:
         index["warehouse"] = wh
-    lines = []
-    for row_no in sorted(r for r in rows if r > 1):
-        cells = rows[row_no]
-        lines.append((row_no, *[cells.get(index[c]) if c in index else None for c in LINE_COLUMNS]))
+    places = [index.get(c) for c in LINE_COLUMNS]
+    lines = ((row_no, *[cells.get(i) for i in places]) for rows in sheet_slices(sheet, part, parts)
+             for row_no, cells in sorted(_cells(rows, shared).items()) if row_no > 1)
     return headers, (stripped[wh] if wh is not None else None), lines
 
 
+#: Compressed bytes of a workbook above which several tasks share its rows.
+PART_BYTES = 4 << 20
+
+#: Lines handed to Spark at once.
+_BATCH_LINES = 20_000
+
+
+def in_parts(workbooks: DataFrame, tasks: int, *key: str) -> DataFrame:
+    """``workbooks`` (with ``content``) spread over ``tasks`` tasks by ``key``: one
+    row per share of a workbook, with the columns ``part`` and ``parts``."""
+    parts = F.greatest(F.ceil(F.length("content") / PART_BYTES), F.lit(1)).cast("int")
+    shares = workbooks.withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return shares.repartition(tasks, *key, "part")
+
+
+def _batches(lines: Iterator[tuple]) -> Iterator[list[tuple]]:
+    return iter(lambda: list(itertools.islice(lines, _BATCH_LINES)), [])
+
+
 def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for path, mtime, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
-            headers, wh_header, lines = decode_workbook(bytes(content))
+        for path, mtime, content, part, parts in zip(
+                *(batch[c] for c in ("path", "modificationTime", "content", "part", "parts"))):
+            headers, wh_header, lines = decode_workbook(bytes(content), part=part, parts=parts)
             name = posixpath.basename(path)
-            # One header row per file keeps files without lines visible.
-            out = [(path, name, mtime, 1, headers, wh_header, *[None] * len(LINE_COLUMNS))]
-            out.extend((path, name, mtime, row_no, None, None, *cells) for row_no, *cells in lines)
-            yield pd.DataFrame(out, columns=DECODED_SCHEMA_COLUMNS)
+            if part == 0:  # one header row per file keeps files without lines visible
+                yield pd.DataFrame([(path, name, mtime, 1, headers, wh_header, *[None] * len(LINE_COLUMNS))],
+                                   columns=DECODED_SCHEMA_COLUMNS)
+            for found in _batches(lines):
+                yield pd.DataFrame([(path, name, mtime, row_no, None, None, *cells) for row_no, *cells in found],
+                                   columns=DECODED_SCHEMA_COLUMNS)
 
 
 def decode_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
@@ -167,13 +247,38 @@ def decode_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
 
     The file scan packs many small workbooks into one read split, which
     would leave decoding (the expensive part) to a few tasks; the compressed
-    files are therefore spread over ``tasks`` partitions by path first.
+    files are therefore spread over ``tasks`` partitions by path first. Several
+    tasks share the rows of a large workbook.
     """
     binary = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
               .option("recursiveFileLookup", "true").load(folder)
               .select("path", "modificationTime", "content"))
-    tasks = tasks or parallelism(spark)
-    return binary.repartition(tasks, "path").mapInPandas(_decode_partition, DECODED_SCHEMA)
+    return in_parts(binary, tasks or parallelism(spark), "path").mapInPandas(_decode_partition, DECODED_SCHEMA)
+
+
+UPLOADED_SCHEMA = ("file_id bigint, row_no bigint, has_warehouse boolean, "
+                   + ", ".join(f"{c} string" for c in LINE_COLUMNS))
+
+
+def _decode_uploaded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [f.split(" ")[0] for f in UPLOADED_SCHEMA.split(", ")]
+    for batch in batches:
+        for file_id, content, part, parts in zip(*(batch[c] for c in ("file_id", "content", "part", "parts"))):
+            _, wh_header, lines = decode_workbook(bytes(content), part=part, parts=parts)
+            has_warehouse = wh_header is not None
+            if part == 0:
+                yield pd.DataFrame([(file_id, 1, has_warehouse, *[None] * len(LINE_COLUMNS))], columns=columns)
+            for found in _batches(lines):
+                yield pd.DataFrame([(file_id, row_no, has_warehouse, *(c or None for c in cells)) for row_no, *cells in found],
+                                   columns=columns)
+
+
+def decode_uploaded(workbooks: DataFrame) -> DataFrame:
+    """Workbooks held in a table (file_id, content) as raw lines: file_id, row_no,
+    has_warehouse (whether the workbook has a warehouse column) and LINE_COLUMNS.
+    Empty cells are null. Every workbook also has a row_no 1 without cells."""
+    tasks = 4 * parallelism(workbooks.sparkSession)
+    return in_parts(workbooks.select("file_id", "content"), tasks, "file_id").mapInPandas(_decode_uploaded, UPLOADED_SCHEMA)
 
 
 def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
@@ -214,8 +319,9 @@ def _decode_recon(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             missing = [h for h in RECON_HEADERS if h not in {written.strip() for written in headers}]
             if missing:
                 raise ValueError(f"{path}: missing {', '.join(missing)}")
-            found = pd.DataFrame(lines, columns=["row_no", *LINE_COLUMNS])
-            yield found.assign(path=path)[["path", "row_no", "sku", "description", "qty", "amount"]]
+            for found in _batches(lines):
+                yield (pd.DataFrame(found, columns=["row_no", *LINE_COLUMNS])
+                       .assign(path=path)[["path", "row_no", "sku", "description", "qty", "amount"]])
 
 
 def read_recon_workbooks(spark: SparkSession, base: str, others: list[str],

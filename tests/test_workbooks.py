@@ -11,10 +11,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from countwise.operators.ledger import ledger_from_lines
 from countwise.operators.reconcile import recon_line_values, reconcile
 from countwise.schema import RECON_HEADERS, REQUIRED_HEADERS
+from countwise.sources import workbooks
 from countwise.sources.workbooks import decode_workbook, encode_workbook, read_recon_workbooks, read_workbooks
 from tests.fixtures import F1_AS_OF, F1_ROWS, F2_ROWS, f1_tables, f2_tables
 
@@ -57,6 +59,7 @@ def _canonical(ledger):
 def test_decode_keeps_headers_and_sparse_cells():
     data = encode_workbook(["Depo", "malzeme no", "Stokta Bulunan"], [["0020", 1001, None], [None, "x", "2.5"]])
     headers, wh, lines = decode_workbook(data)
+    lines = list(lines)
     assert headers == ["Depo", "malzeme no", "Stokta Bulunan"] and wh == "Depo"
     assert lines[0][:3] == (2, "0020", "1001") and lines[0][6] is None
     assert lines[1][1] is None and lines[1][6] == "2.5"
@@ -72,6 +75,30 @@ def test_workbooks_load_to_the_f1_ledger(spark):
     assert _canonical(got) == _canonical(ledger_from_lines(ref_files, ref_lines, F1_AS_OF))
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 500])
+def test_shares_of_a_workbook_hold_every_line_once(monkeypatch, n):
+    data = encode_workbook(["malzeme no", "Depo"], [[f"<row {i}>", str(i)] for i in range(n)], inline_strings=True)
+    headers, _, lines = decode_workbook(data)
+    whole = list(lines)
+    assert [x[:3] for x in whole] == [(i + 2, str(i), f"<row {i}>") for i in range(n)]
+    monkeypatch.setattr(workbooks, "SLICE_BYTES", 300)
+    for parts in (1, 3, 7):
+        found = [decode_workbook(data, part=i, parts=parts) for i in range(parts)]
+        assert all(f[0] == headers for f in found)
+        assert [x for f in found for x in f[2]] == whole
+
+
+def test_several_tasks_share_a_large_workbook(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "PART_BYTES", 200)
+    (tmp_path / "30.01.xlsx").write_bytes(encode_workbook(["malzeme no", "Depo"], [[str(i), "0020"] for i in range(300)]))
+    files, lines = read_workbooks(spark, str(tmp_path))
+    assert files.count() == 1
+    found = lines.select("row_no", "sku", F.spark_partition_id().alias("task"))
+    monkeypatch.setattr(workbooks, "parallelism", lambda _: 8)
+    shares = workbooks.decode_workbooks(spark, str(tmp_path), tasks=8).where("row_no > 1").select(F.spark_partition_id()).distinct()
+    assert sorted((r.row_no, r.sku) for r in found.collect()) == [(i + 2, str(i)) for i in range(300)] and shares.count() > 1
+
+
 def test_too_few_workbooks_fail(spark):
     folder = tempfile.mkdtemp(prefix="workbooks-")
     with open(os.path.join(folder, "30.01.xlsx"), "wb") as f:
