@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from countwise.plans import approx, daily, exports, quality, reconciliation, streams, trend
+from countwise.plans import approx, corrections, daily, exports, quality, reconciliation, streams, trend, uploads
 
-JOB_MODULES = [daily, trend, reconciliation, quality, exports, streams, approx]
+JOB_MODULES = [daily, trend, reconciliation, quality, exports, streams, approx, corrections, uploads]
 
 
 def available_jobs() -> dict:

@@ -130,8 +130,10 @@ def parse_count_cells(lines: DataFrame) -> DataFrame:
 
 
 def ledger_from_lines(files: DataFrame, lines: DataFrame,
-                      as_of: str | dt.date = DEFAULT_AS_OF, file_count: int | None = None) -> DataFrame:
+                      as_of: str | dt.date = DEFAULT_AS_OF, file_count: int | None = None,
+                      also: tuple[str, ...] = ()) -> DataFrame:
     """The canonical ledger: one row per count line, nothing deduplicated.
+    ``also`` names further columns of the lines to keep.
 
     The file table is joined on ``file_id`` for the snapshot label and date;
     it is broadcast after a size check (:func:`join_file_table`), so the line
@@ -140,7 +142,7 @@ def ledger_from_lines(files: DataFrame, lines: DataFrame,
     snaps = file_snapshots(files.select("file_id", "file_name"), as_of).drop("file_name")
     parsed = parse_count_cells(lines)
     joined = join_file_table(parsed, snaps, "left", file_count=file_count)
-    return split_amount(split_quantity(joined)).select(*LEDGER_COLUMNS)
+    return split_amount(split_quantity(joined)).select(*LEDGER_COLUMNS, *also)
 
 
 def write_ledger(ledger: DataFrame, path: str, mode: str = "overwrite",

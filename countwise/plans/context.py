@@ -45,8 +45,10 @@ class DailyContext:
 
 
 def daily_context(spark: SparkSession, data_dir: str, as_of: str | dt.date = DEFAULT_AS_OF,
-                  warehouses: list[str] | str | None = None, with_calendar: bool = True) -> DailyContext:
+                  warehouses: list[str] | str | None = None, with_calendar: bool = True,
+                  also: tuple[str, ...] = ()) -> DailyContext:
     """Ledger, calendar and active view of the count tables in ``data_dir``.
+    The ledger keeps the line columns named in ``also``, too.
 
     Reports over every snapshot pass ``with_calendar=False`` and skip the
     calendar job (the file table's size is then read from its metadata).
@@ -56,7 +58,7 @@ def daily_context(spark: SparkSession, data_dir: str, as_of: str | dt.date = DEF
     calendar, file_count = None, None
     if with_calendar:
         calendar, file_count = collect_file_calendar(inputs.files, inputs.lines, as_of)
-    ledger = ledger_from_lines(inputs.files, inputs.lines, as_of, file_count=file_count)
+    ledger = ledger_from_lines(inputs.files, inputs.lines, as_of, file_count=file_count, also=also)
     return DailyContext(ledger, calendar, filter_warehouses(ledger, warehouses))
 
 

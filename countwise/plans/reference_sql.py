@@ -744,3 +744,60 @@ FROM two WHERE is_prev OR is_last GROUP BY warehouse, buying_category"""
 
 REFERENCE_SQL["sku_open_streak"] = SKU_OPEN_STREAK_SQL
 REFERENCE_SQL["warehouse_category_day_over_day"] = WAREHOUSE_CATEGORY_DAY_OVER_DAY_SQL
+
+SNAPSHOT_RESTATEMENT_SQL = LEDGER + f"""
+, following AS (
+    SELECT report_date, (SELECT min(d.report_date) FROM calendar d WHERE d.report_date > c.report_date) AS next_date
+    FROM (SELECT DISTINCT report_date FROM calendar) c
+), timed AS (
+    SELECT p.snapshot, p.report_date, COALESCE(p.loaded_at >= f.next_date, false) AS late,
+           CASE WHEN qty > 0 THEN qty ELSE 0 END AS loss_qty, CASE WHEN qty < 0 THEN qty ELSE 0 END AS found_qty,
+           CASE WHEN qty > 0 THEN abs(amount) ELSE 0 END AS loss_amount,
+           CASE WHEN qty < 0 THEN -abs(amount) ELSE 0 END AS found_amount
+    FROM parsed p JOIN following f USING (report_date) WHERE lower(p.warehouse) <> 'nan'
+), totals AS (
+    SELECT snapshot, report_date, count(*) FILTER (WHERE late) AS late_lines, {_four('first_', 'NOT late')}, {_four()}
+    FROM timed GROUP BY snapshot, report_date
+)
+SELECT snapshot, report_date, COALESCE(COLUMNS(t.* EXCLUDE (snapshot, report_date)), 0)
+FROM calendar LEFT JOIN totals t USING (snapshot, report_date)"""
+
+WAREHOUSE_OFFSET_PAIRS_SQL = LEDGER + f"""
+, lines AS (
+    SELECT * FROM latest WHERE {NAMED} AND sku IS NOT NULL
+), prices AS (
+    SELECT sku, max(CAST(abs(amount) AS DOUBLE) / CAST(abs(qty) AS DOUBLE)) AS price FROM lines WHERE qty <> 0 GROUP BY sku
+), balances AS (
+    SELECT sku, warehouse, sum(qty) AS balance FROM lines GROUP BY sku, warehouse HAVING sum(qty) <> 0
+), laid AS (
+    SELECT *, abs(balance) AS size,
+           sum(abs(balance)) OVER (PARTITION BY sku, balance > 0 ORDER BY abs(balance) DESC, warehouse ROWS UNBOUNDED PRECEDING) AS until
+    FROM balances
+), pairs AS (
+    SELECT m.sku, m.warehouse AS missing_warehouse, s.warehouse AS surplus_warehouse,
+           least(m.until, s.until) - greatest(m.until - m.size, s.until - s.size) AS qty
+    FROM laid m JOIN laid s ON m.sku = s.sku AND m.balance > 0 AND s.balance < 0
+)
+SELECT pairs.*, CAST(qty AS DOUBLE) * price AS value FROM pairs JOIN prices USING (sku) WHERE qty > 0"""
+
+CLEAN_LEDGER_SQL = LEDGER + f"""
+, resent AS (
+    SELECT file_id FROM ({REUPLOAD_CANDIDATES_SQL})
+), marked AS (
+    SELECT *, file_id IN (SELECT file_id FROM resent) AS is_resent,
+           row_number() OVER (PARTITION BY file_id, row_no) > 1 AS is_repeat
+    FROM active
+), totals AS (
+    SELECT snapshot, report_date, count(*) AS line_count, count(*) FILTER (WHERE is_resent) AS resent_lines,
+           count(*) FILTER (WHERE NOT is_resent AND is_repeat) AS repeated_lines,
+           sum(loss_amount) AS loss_amount, abs(sum(found_amount)) AS found_amount,
+           sum(loss_amount) FILTER (WHERE NOT is_resent AND NOT is_repeat) AS clean_loss_amount,
+           abs(sum(found_amount) FILTER (WHERE NOT is_resent AND NOT is_repeat)) AS clean_found_amount
+    FROM marked GROUP BY snapshot, report_date
+)
+SELECT snapshot, report_date, COALESCE(COLUMNS(t.* EXCLUDE (snapshot, report_date)), 0)
+FROM calendar LEFT JOIN totals t USING (snapshot, report_date)"""
+
+REFERENCE_SQL["snapshot_restatement"] = SNAPSHOT_RESTATEMENT_SQL
+REFERENCE_SQL["warehouse_offset_pairs"] = WAREHOUSE_OFFSET_PAIRS_SQL
+REFERENCE_SQL["clean_ledger"] = CLEAN_LEDGER_SQL
