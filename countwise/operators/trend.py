@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from countwise.functions.labels import classify_status, snapshot_delta
 from countwise.operators.calendar import Calendar, filter_warehouses
-from countwise.schema import QTY_SUM_TYPE
+from countwise.schema import MONEY_SUM_TYPE, QTY_SUM_TYPE
 
 KEY = ["product_type", "sku", "description"]
 
@@ -41,11 +41,16 @@ def _mean_price():
 def trend_state(base: DataFrame, calendar: Calendar, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (by, key): ``quantities`` and ``mean_prices`` arrays in calendar
     order (gaps 0) and ``peak_price``, the highest per-snapshot mean price."""
-    n = max(len(calendar), 1)
-    keys = [*by, *KEY]
     cells = (_calendar_positions(base, calendar)
-             .groupBy(*keys, "position")
+             .groupBy(*by, *KEY, "position")
              .agg(F.sum("qty").alias("qty"), _mean_price().alias("mean_price")))
+    return _state_of(cells, calendar, by)
+
+
+def _state_of(cells: DataFrame, calendar: Calendar, by: tuple[str, ...] = ()) -> DataFrame:
+    """The trend state from one row per (by, key, position)."""
+    n = max(len(calendar), 1)
+    keys = [*by, *KEY]
     per_key = (cells.groupBy(*keys)
                .agg(F.map_from_entries(F.collect_list(
                    F.struct("position", F.struct("qty", "mean_price")))).alias("_cells")))
@@ -87,12 +92,45 @@ def sku_trend(ledger: DataFrame, calendar: Calendar, warehouses: list[str] | str
     The calendar is the whole ledger's, fixed before the warehouse filter, so
     a warehouse missing from a snapshot simply shows 0 there.
     """
-    state = trend_state(trend_base(ledger, warehouses), calendar, by)
+    return _open_or_changed(trend_state(trend_base(ledger, warehouses), calendar, by), calendar, by)
+
+
+def _open_or_changed(state: DataFrame, calendar: Calendar, by: tuple[str, ...] = ()) -> DataFrame:
     trend = add_trend_measures(state, calendar)
     return (trend.where((F.col("latest_qty") != 0) | (F.col("delta_qty") != 0))
             .select(*by, *TREND_COLUMNS))
 
 
+def daily_sums(base: DataFrame) -> DataFrame:
+    """What the trend needs of each key and snapshot, in a form that adds up over
+    files: summed quantity, summed unit price and the number of prices."""
+    return (base.groupBy(*KEY, "snapshot").agg(
+        F.sum("qty").cast(QTY_SUM_TYPE).alias("qty"), F.sum("unit_price").cast(MONEY_SUM_TYPE).alias("price_sum"),
+        F.count("unit_price").alias("prices")))
+
+
+def trend_of_sums(sums: DataFrame, calendar: Calendar) -> DataFrame:
+    """The SKU trend from daily sums, in any number of parts per snapshot."""
+    price = F.try_divide(F.sum("price_sum").cast("double"), F.sum("prices"))
+    cells = (_calendar_positions(sums, calendar).groupBy(*KEY, "position")
+             .agg(F.sum("qty").alias("qty"), price.alias("mean_price")))
+    return _open_or_changed(_state_of(cells, calendar), calendar)
+
+
+def trend_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each key's latest quantity, change, status and value in two trends, null
+    where a trend lacks the key."""
+    measures = {"latest_qty": "latest_qty", "delta_qty": "delta_qty", "status": "status", "current_value": "value"}
+    before = old.select(*(F.col(k).alias(f"_{k}") for k in KEY), *(F.col(m).alias(f"old_{name}") for m, name in measures.items()))
+    same = F.lit(True)
+    for k in KEY:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    # Only the SKU of a trend row may be null, so its product type tells whether there is one.
+    keys = [F.when(F.col("product_type").isNotNull(), F.col(k)).otherwise(F.col(f"_{k}")).alias(k) for k in KEY]
+    return (new.select(*KEY, *measures).join(before, same, "full_outer")
+            .select(*keys, *(f"old_{name}" for name in measures.values()), *measures))
+
+
 def order_trend(trend: DataFrame) -> DataFrame:
     """Export order: trend rows by open value descending, total row last."""
     cols = trend.columns

@@ -116,8 +116,10 @@ def reconciliation_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reconciliations(files: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """One dataset folder per run (``dataset=reconciliation_<run>_<dd_MM_yyyy>``)
     written by a single partitioned write, which replaces all earlier output
-    under ``root``; a run without detail rows has no dataset.  Rows keep the export order (residual value descending) inside
-    each dataset, across its files in name order."""
+    under ``root``.  Rows keep the export order (residual value descending)
+    inside each dataset, across its files in name order.  A partitioned write
+    makes no folder for a run without detail rows, so those (few, as such a run
+    has no difference at all) get an empty dataset one by one."""
     spark = files.sparkSession
     runs = (files.where(F.col("role") == rc.BASE)
             .groupBy("run_id").agg(F.to_date(F.min("uploaded_at")).alias("run_date"))
@@ -133,5 +135,8 @@ def export_reconciliations(files: DataFrame, lines: DataFrame, root: str) -> Dat
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("dataset").parquet(root))
     written = (spark.read.schema(out.schema).parquet(root).groupBy("dataset").agg(F.count(F.lit(1)).alias("row_count")))
-    return (runs.join(written, "dataset", "left")
+    manifest = runs.join(written, "dataset", "left")
+    for run in manifest.where("row_count is null").select("dataset").toLocalIterator():
+        spark.createDataFrame([], out.drop("dataset").schema).write.mode("overwrite").parquet(f"{root}/dataset={run.dataset}")
+    return (manifest
             .select("run_id", "run_date", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))

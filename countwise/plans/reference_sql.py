@@ -801,3 +801,16 @@ FROM calendar LEFT JOIN totals t USING (snapshot, report_date)"""
 REFERENCE_SQL["snapshot_restatement"] = SNAPSHOT_RESTATEMENT_SQL
 REFERENCE_SQL["warehouse_offset_pairs"] = WAREHOUSE_OFFSET_PAIRS_SQL
 REFERENCE_SQL["clean_ledger"] = CLEAN_LEDGER_SQL
+
+_OLD_TREND = TREND.replace("WITH files_labelled", """WITH count_lines AS (
+    SELECT l.* FROM main.count_lines l JOIN count_files f USING (file_id) WHERE f.uploaded_at <= TIMESTAMP '2025-01-15 00:00:00'
+), files_labelled""", 1)
+
+SKU_TREND_REFRESH_SQL = f"""
+SELECT COALESCE(n.product_type, o.product_type) AS product_type, COALESCE(n.sku, o.sku) AS sku,
+       COALESCE(n.description, o.description) AS description, o.latest_qty AS old_latest_qty, o.delta_qty AS old_delta_qty,
+       o.status AS old_status, o.current_value AS old_value, n.latest_qty, n.delta_qty, n.status, n.current_value
+FROM ({TREND} SELECT * FROM trend) n FULL JOIN ({_OLD_TREND} SELECT * FROM trend) o
+  ON n.product_type = o.product_type AND n.sku IS NOT DISTINCT FROM o.sku AND n.description = o.description"""
+
+REFERENCE_SQL["sku_trend_refresh"] = SKU_TREND_REFRESH_SQL

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.operators import rankings, summaries, trend as tr
+from countwise.operators.calendar import Calendar, Snapshot
+from countwise.operators.ledger import ledger_from_lines
 from countwise.plans.context import DailyContext, context_from_ledger_table
-from countwise.plans.exports import build_ledger, ledger_table_path
+from countwise.plans.exports import DEFAULT_SINCE, build_ledger, ledger_table_path
+from countwise.session import apply_session_conf, job_folder
+from countwise.sources.tables import CountInputs
 
 REPORT_COLUMNS = {
     "report": "string", "warehouse": "string", "side": "string", "rank": "int", "product_type": "string",
@@ -38,3 +44,40 @@ def ledger_reports_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     read the latest date's partition only, the trend reads all."""
     build_ledger(spark, data_dir)
     return reports_of(context_from_ledger_table(spark, ledger_table_path(spark, data_dir)))
+
+
+SUMS_SCHEMA = ("product_type string, sku string, description string, snapshot string, qty decimal(28,3), "
+               "price_sum decimal(28,2), prices bigint, load string")
+
+
+def store_daily_sums(files: DataFrame, lines: DataFrame, root: str, load: str) -> None:
+    """Store the trend's daily sums over the lines of ``files``, and the snapshots
+    that these have, as one load. Storing a load again replaces it and leaves the
+    others alone, so they add up to the same however often one is repeated."""
+    ids = files.agg(F.min("file_id"), F.max("file_id")).first()
+    own = (lines.where(F.col("file_id").between(ids[0], ids[1]))  # other row groups aren't read
+           .join(files.select("file_id"), "file_id", "left_semi"))
+    ledger = ledger_from_lines(files, own)
+    tr.daily_sums(tr.trend_base(ledger)).write.mode("overwrite").parquet(f"{root}/sums/load={load}")
+    (ledger.where("snapshot is not null").select("snapshot", "report_date").distinct()
+     .write.mode("overwrite").parquet(f"{root}/snapshots/load={load}"))
+
+
+def trend_from_sums(spark: SparkSession, root: str, *loads: str) -> DataFrame:
+    """The SKU trend over the given loads, without reading any line."""
+    days = (spark.read.schema("snapshot string, report_date date, load string").parquet(f"{root}/snapshots")
+            .where(F.col("load").isin(*loads)).select("report_date", "snapshot").distinct())
+    calendar = Calendar(tuple(Snapshot(r.snapshot, r.report_date) for r in sorted(days.collect())))  # a row per report day
+    return tr.trend_of_sums(spark.read.schema(SUMS_SCHEMA).parquet(f"{root}/sums").where(F.col("load").isin(*loads)), calendar)
+
+
+def sku_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the count files that came after DEFAULT_SINCE to the stored daily sums,
+    and show what they changed in the SKU trend."""
+    apply_session_conf(spark)
+    inputs = CountInputs.load(spark, data_dir)
+    root = job_folder(spark, "trend_sums", os.path.abspath(data_dir), DEFAULT_SINCE)
+    is_old = F.col("uploaded_at") <= F.lit(DEFAULT_SINCE).cast("timestamp")
+    store_daily_sums(inputs.files.where(is_old), inputs.lines, root, "before")
+    store_daily_sums(inputs.files.where(~is_old), inputs.lines, root, "after")
+    return tr.trend_changes(trend_from_sums(spark, root, "before"), trend_from_sums(spark, root, "before", "after"))

@@ -76,9 +76,8 @@ def streaming_file_progress(spark: SparkSession, data_dir: str, run: str | None
     out, checkpoint = _folders(spark, "file_progress_stream", data_dir, run)
     files = read_table(spark, data_dir, "count_files")
     lines = sl.line_stream(spark, _landed(data_dir, "count_lines"), max_files_per_trigger=MAX_FILES_PER_BATCH)
-    sl.run_complete(sl.file_progress_stream(lines), out, checkpoint,
-                    finish=lambda batch: sl.with_file_details(batch, files))
-    return spark.read.parquet(out)
+    sl.run_file_progress(lines, out, checkpoint)
+    return sl.with_file_details(sl.read_file_progress(spark, out), files)
 
 
 def streaming_reconcile_runs(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:

@@ -131,6 +131,32 @@ def run_complete(aggregate: DataFrame, out_path: str, checkpoint: str,
      .awaitTermination())
 
 
+PROGRESS_SCHEMA = "file_id bigint, line_count bigint, first_loaded_at timestamp, last_loaded_at timestamp, batch bigint"
+
+
+def run_file_progress(lines: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Run the per-file progress over all available input in update mode: a batch
+    writes the rows of the files it has lines of, and no others.
+
+    They go to a ``batch=<id>`` folder, which a replay of the batch replaces.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+    (file_progress_stream(lines).writeStream.outputMode("update")
+     .option("checkpointLocation", checkpoint)
+     .foreachBatch(write)
+     .trigger(availableNow=True)
+     .start()
+     .awaitTermination())
+
+
+def read_file_progress(spark: SparkSession, out_path: str) -> DataFrame:
+    """Each file's newest progress."""
+    values = F.struct("line_count", "first_loaded_at", "last_loaded_at")
+    return (spark.read.schema(PROGRESS_SCHEMA).parquet(out_path)
+            .groupBy("file_id").agg(F.max_by(values, "batch").alias("newest")).select("file_id", "newest.*"))
+
+
 def recon_line_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Reconciliation lines landing as Parquet files."""

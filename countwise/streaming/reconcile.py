@@ -21,23 +21,35 @@ DETAIL_SCHEMA = ("run_id bigint, sku string, description string, final_price dou
 KEY_FIELDS = [T.StructField("run_id", T.LongType()), T.StructField("batch", T.LongType())]
 
 
+def touched_runs(landed: DataFrame, batch_id: int) -> DataFrame:
+    """The runs that a batch has lines of."""
+    return landed.where(F.col("batch") == batch_id).select("run_id").distinct()
+
+
+def landed_lines(landed: DataFrame, batch_id: int) -> DataFrame:
+    """All lines, up to a batch, of the runs it touches. The runs become a filter
+    on the folders to read."""
+    return landed.where(F.col("batch") <= batch_id).join(touched_runs(landed, batch_id), "run_id", "left_semi")
+
+
 def reconcile_batch(batch: DataFrame, batch_id: int, files: DataFrame,
                     landed_path: str, out_path: str) -> None:
     """Land one micro-batch of lines and re-net the runs it touches.
 
     Everything is written under ``batch=<id>`` folders, which a replay of the
     batch replaces.  Only runs touched by the batch are recomputed, from all
-    their landed lines; :func:`read_detail` then takes each run's newest
+    their landed lines.  These are stored by run, so Spark reads no others.
+    :func:`read_detail` then takes each run's newest
     result, so a run whose result became empty shows no old rows.
     """
     spark = batch.sparkSession
     runs = files.select("file_id", "run_id")
     (batch.join(runs, "file_id")
-     .write.mode("overwrite").parquet(os.path.join(landed_path, f"batch={batch_id}")))
+     .write.mode("overwrite").partitionBy("run_id").parquet(os.path.join(landed_path, f"batch={batch_id}")))
     landed = spark.read.schema(T.StructType([*batch.schema.fields, *KEY_FIELDS])).parquet(landed_path)
-    touched = landed.where(F.col("batch") == batch_id).select("run_id").distinct()
+    touched = touched_runs(landed, batch_id)
     touched.write.mode("overwrite").parquet(os.path.join(out_path, "touched", f"batch={batch_id}"))
-    lines = (landed.where(F.col("batch") <= batch_id).join(touched, "run_id", "left_semi").drop("batch", "run_id"))
+    lines = landed_lines(landed, batch_id).drop("batch", "run_id")
     values = rc.recon_line_values(files, lines)
     ready = (values.groupBy("run_id")
              .agg(F.count(F.when(F.col("role") == rc.BASE, 1)).alias("_b"),

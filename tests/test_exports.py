@@ -103,6 +103,17 @@ def test_reconciliation_export_round_trip(spark):
     assert values == sorted(values, reverse=True)
 
 
+def test_a_run_without_rows_has_an_empty_dataset(spark):
+    files, lines = f2_tables(spark)
+    root = os.path.join(tempfile.mkdtemp(prefix="recon-export-"), "out")
+    for _ in range(2):  # a rerun replaces the output
+        manifest = export_reconciliations(files, lines.withColumn("qty", F.lit("0")), root).collect()
+        assert [(r.run_id, r.row_count) for r in manifest] == [(7, 0)]
+        written = spark.read.parquet(os.path.join(root, "dataset=reconciliation_7_01_02_2024"))
+        assert written.count() == 0 and written.columns == rc.RECONCILE_COLUMNS
+    assert [r.row_count for r in export_reconciliations(files, lines, root).collect()] == [7]
+
+
 def test_empty_ledger_reads_back(spark):
     files, lines = f1_tables(spark)
     path = os.path.join(tempfile.mkdtemp(prefix="ledger-"), "t")

@@ -91,9 +91,8 @@ def test_latest_totals_and_file_progress_across_restarts(spark, landing):
         stream = sl.ledger_stream(sl.line_stream(spark, folder, max_files_per_trigger=1), files, F1_AS_OF)
         sl.run_complete(sl.all_snapshot_totals_stream(stream), os.path.join(work, "latest"),
                         os.path.join(work, "cp-latest"), finish=sl.latest_of)
-        sl.run_complete(sl.file_progress_stream(sl.line_stream(spark, folder, max_files_per_trigger=1)),
-                        os.path.join(work, "progress"), os.path.join(work, "cp-progress"),
-                        finish=lambda b: sl.with_file_details(b, files, F1_AS_OF))
+        sl.run_file_progress(sl.line_stream(spark, folder, max_files_per_trigger=1),
+                             os.path.join(work, "progress"), os.path.join(work, "cp-progress"))
 
     _land(pdf.iloc[:6], folder, "000.parquet")
     run()
@@ -103,9 +102,17 @@ def test_latest_totals_and_file_progress_across_restarts(spark, landing):
     run()
     latest = spark.read.parquet(os.path.join(work, "latest")).collect()
     assert [(r.snapshot, float(r.loss_qty), float(r.found_amount)) for r in latest] == [("01.02", 15, 36800)]
-    progress = {r.file_id: (r.line_count, r.upload_lag_days)
-                for r in spark.read.parquet(os.path.join(work, "progress")).collect()}
-    assert progress == {1: (6, 2), 2: (3, 1), 3: (12, 0)}
+
+    def progress():
+        found = sl.with_file_details(sl.read_file_progress(spark, os.path.join(work, "progress")), files, F1_AS_OF)
+        return {r.file_id: (r.line_count, r.upload_lag_days) for r in found.collect()}
+
+    assert progress() == {1: (6, 2), 2: (3, 1), 3: (12, 0)}
+    _land(pdf[pdf.file_id == 2].iloc[:2], folder, "002.parquet")
+    run()
+    assert progress() == {1: (6, 2), 2: (5, 1), 3: (12, 0)}
+    written = spark.read.schema(sl.PROGRESS_SCHEMA).parquet(os.path.join(work, "progress")).where("batch = 2")
+    assert [(r.file_id, r.line_count) for r in written.collect()] == [(2, 5)]  # the batch wrote the one file it changed
 
 
 def test_reconcile_stream_matches_batch_for_complete_runs(spark):
@@ -135,3 +142,20 @@ def test_reconcile_stream_matches_batch_for_complete_runs(spark):
     run()
     full = rc.reconcile(rc.recon_line_values(files, lines))
     assert _rows(read_detail(spark, out)) == _rows(full)
+
+
+def test_a_batch_reads_only_the_runs_it_touches(spark):
+    from countwise.streaming.reconcile import landed_lines, reconcile_batch
+    from tests.fixtures import f2_tables
+
+    work = tempfile.mkdtemp(prefix="recon-runs-")
+    landed = os.path.join(work, "landed")
+    files, lines = f2_tables(spark)
+    others = files.withColumns({"run_id": F.lit(8).cast("bigint"), "file_id": F.col("file_id") + 100})
+    both = files.unionByName(others)
+    reconcile_batch(lines.withColumn("file_id", F.col("file_id") + 100), 0, both, landed, os.path.join(work, "out"))
+    reconcile_batch(lines, 1, both, landed, os.path.join(work, "out"))
+    table = spark.read.schema("file_id bigint, row_no bigint, run_id bigint, batch bigint").parquet(landed)
+    found = landed_lines(table, 1)
+    assert {r.run_id for r in found.collect()} == {7} and found.count() == lines.count()
+    assert "dynamicpruning" in found._jdf.queryExecution().toString()
