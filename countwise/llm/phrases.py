@@ -4,8 +4,9 @@ The texts form a de Bruijn graph: its nodes are three words in a row, its edges
 four. Edges are counted by task, chains of edges without branches and with one
 count are joined into paths, and the paths are added up over the corpus. A
 shorter phrase occurs as often as paths lead on from it, plus the times that it
-ends a piece of text. A first pass marks the pairs of words that are frequent
-enough; others end a path like the end of a piece, as no phrase can hold them.
+ends a piece of text. Two passes first mark the pairs and triples of words that
+are frequent enough; others end a path like the end of a piece, as no phrase can
+hold them.
 """
 
 from __future__ import annotations
@@ -57,18 +58,32 @@ def _numbered(texts: dict[str, list[bytes]]) -> Iterator[tuple[str, np.ndarray,
         yield lang, found[found != 1], list(numbers)
 
 
-def _pair_hashes(lang: str, at: np.ndarray, words: list[bytes]) -> np.ndarray:
-    """A hash of each word and the next one."""
+def _run_hashes(lang: str, at: np.ndarray, words: list[bytes], length: int) -> np.ndarray:
+    """A hash of each word and the ``length`` - 1 next ones."""
     seed = xxhash.xxh32_intdigest(lang.encode())
     known = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
-    found = known[at[:-1]] * np.uint64(0x9E3779B97F4A7C15) + known[at[1:]]
+    n = max(len(at) - length + 1, 0)
+    found = np.zeros(n, np.uint64)
+    for i in range(length):
+        found = found * np.uint64(0x9E3779B97F4A7C15) + known[at[i:n + i]]
     return (found ^ found >> np.uint64(32)).view(np.int64)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, at, words in _chunks(batches):
-        found, n = np.unique(_pair_hashes(lang, at, words)[(at[:-1] > 0) & (at[1:] > 0)], return_counts=True)
-        yield pa.record_batch({"hash": pa.array(found), "n": pa.array(n)})
+def _frequent_pairs(lang: str, at: np.ndarray, words: list[bytes], pairs: np.ndarray | None) -> np.ndarray:
+    """Whether each word and the next are in one piece and in ``pairs`` (None: all)."""
+    found = (at[:-1] > 0) & (at[1:] > 0)
+    return found if pairs is None else found & in_buckets(_run_hashes(lang, at, words, 2), pairs)
+
+
+def _runs(length: int, pairs: np.ndarray | None = None):
+    """Counts of runs of ``length`` words whose pairs are all in ``pairs``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, at, words in _chunks(batches):
+            follows, hashes = _frequent_pairs(lang, at, words, pairs), _run_hashes(lang, at, words, length)
+            kept = np.logical_and.reduce([follows[i:len(hashes) + i] for i in range(length - 1)])
+            found, n = np.unique(hashes[kept], return_counts=True)
+            yield pa.record_batch({"hash": pa.array(found), "n": pa.array(n)})
+    return run
 
 
 def _counted(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -106,13 +121,14 @@ def join_edges(edges: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray,
     return np.where(ring, np.arange(n), first), np.where(ring, 0, place)
 
 
-def _paths(frequent: np.ndarray):
+def _paths(pairs: np.ndarray, triples: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, at, words in _chunks(batches):
             n = len(at)
             at = np.append(at, np.zeros(LONGEST, np.int64))
-            follows = in_buckets(_pair_hashes(lang, at, words), frequent) & (at[:-1] > 0) & (at[1:] > 0)
-            two, three, four = (np.logical_and.reduce([follows[i:n + i] for i in range(k)]) for k in (1, 2, 3))
+            follows = _frequent_pairs(lang, at, words, pairs)
+            triple = follows[:-1] & follows[1:] & in_buckets(_run_hashes(lang, at, words, 3), triples)
+            two, three, four = follows[:n], triple[:n], triple[:n] & triple[1:n + 1]
             texts, counts = [b""], [np.count_nonzero(at)]  # the empty phrase stands for all words
             for ends, length in ((~two & (at[:n] > 0), 1), (two & ~three, 2), (three & ~four, 3)):
                 found, times = _counted(*(at[i:n + i][ends] for i in range(length)))
@@ -139,8 +155,9 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
     ``docs`` has text and lang; a null text is empty, a null lang is ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).filter("text is not null")
-    frequent = frequent_buckets(texts.mapInArrow(_pairs, "hash bigint, n bigint"), min_count)
-    paths = (texts.mapInArrow(_paths(frequent), "lang string, path string, n bigint")
+    pairs = frequent_buckets(texts.mapInArrow(_runs(2), "hash bigint, n bigint"), min_count)
+    triples = frequent_buckets(texts.mapInArrow(_runs(3, pairs), "hash bigint, n bigint"), min_count)
+    paths = (texts.mapInArrow(_paths(pairs, triples), "lang string, path string, n bigint")
              .groupBy("lang", "path").agg(F.sum("n").alias("n")).withColumn("path", F.split("path", " ")))
     # Every edge of a path counts for the phrases that start with it.
     starts = F.sequence(F.lit(1), F.greatest(F.size("path") - LONGEST + 1, F.lit(1)))
