@@ -159,7 +159,9 @@ def overlapping(docs: DataFrame) -> DataFrame:
     before any comparison. Rows that repeat a doc_id need equal texts.
     """
     docs = docs.select("doc_id", "text")
-    common = frequent_buckets(docs.select("text").mapInArrow(_counted, "hash bigint, n bigint"), COMMON)
+    # Most shingles occur once, so adding them up in a task before the shuffle would only fill its disk.
+    counted = docs.select("text").mapInArrow(_counted, "hash bigint, n bigint").repartition("hash")
+    common = frequent_buckets(counted, COMMON)
     rows = stored(docs.select("doc_id", _described(F.col("text"), common).alias("s")).select("doc_id", "s.*"), "shingle-sets")
     sets = stored(rows.filter("digest is not null").groupBy("digest")
                   .agg(F.min(F.struct("doc_id", "size", "sketch", "filed")).alias("s")).select("digest", "s.*"), "distinct-sets")
