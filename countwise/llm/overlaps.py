@@ -54,12 +54,10 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(found * _MIX)
 
 
-def _counted(batches):
-    """How many texts of a batch have each shingle."""
+def _all_shingles(batches):
+    """The shingles of each batch of texts, once for each text that has them."""
     for batch in batches:
-        found = [shingles(t.as_py() or "") for t in batch["text"]]
-        hashes, n = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
-        yield pa.record_batch({"hash": pa.array(hashes.view(np.int64)), "n": pa.array(n)})
+        yield np.concatenate([*(shingles(t.as_py() or "") for t in batch["text"]), np.empty(0, np.uint64)])
 
 
 def _described(text: Column, common: np.ndarray) -> Column:
@@ -159,9 +157,7 @@ def overlapping(docs: DataFrame) -> DataFrame:
     before any comparison. Rows that repeat a doc_id need equal texts.
     """
     docs = docs.select("doc_id", "text")
-    # Most shingles occur once, so adding them up in a task before the shuffle would only fill its disk.
-    counted = docs.select("text").mapInArrow(_counted, "hash bigint, n bigint").repartition("hash")
-    common = frequent_buckets(counted, COMMON)
+    common = frequent_buckets(docs.select("text"), _all_shingles, COMMON)
     rows = stored(docs.select("doc_id", _described(F.col("text"), common).alias("s")).select("doc_id", "s.*"), "shingle-sets")
     sets = stored(rows.filter("digest is not null").groupBy("digest")
                   .agg(F.min(F.struct("doc_id", "size", "sketch", "filed")).alias("s")).select("digest", "s.*"), "distinct-sets")

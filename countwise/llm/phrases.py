@@ -76,13 +76,12 @@ def _frequent_pairs(lang: str, at: np.ndarray, words: list[bytes], pairs: np.nda
 
 
 def _runs(length: int, pairs: np.ndarray | None = None):
-    """Counts of runs of ``length`` words whose pairs are all in ``pairs``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the runs of ``length`` words whose pairs are all in ``pairs``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for lang, at, words in _chunks(batches):
             follows, hashes = _frequent_pairs(lang, at, words, pairs), _run_hashes(lang, at, words, length)
             kept = np.logical_and.reduce([follows[i:len(hashes) + i] for i in range(length - 1)])
-            found, n = np.unique(hashes[kept], return_counts=True)
-            yield pa.record_batch({"hash": pa.array(found), "n": pa.array(n)})
+            yield hashes[kept]
     return run
 
 
@@ -155,8 +154,8 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
     ``docs`` has text and lang; a null text is empty, a null lang is ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).filter("text is not null")
-    pairs = frequent_buckets(texts.mapInArrow(_runs(2), "hash bigint, n bigint"), min_count)
-    triples = frequent_buckets(texts.mapInArrow(_runs(3, pairs), "hash bigint, n bigint"), min_count)
+    pairs = frequent_buckets(texts, _runs(2), min_count)
+    triples = frequent_buckets(texts, _runs(3, pairs), min_count)
     paths = (texts.mapInArrow(_paths(pairs, triples), "lang string, path string, n bigint")
              .groupBy("lang", "path").agg(F.sum("n").alias("n")).withColumn("path", F.split("path", " ")))
     # Every edge of a path counts for the phrases that start with it.
