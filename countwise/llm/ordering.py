@@ -32,6 +32,24 @@ def ranked(df: DataFrame, *order: str) -> DataFrame:
             .drop("_at", "_part", "_offset"))
 
 
+def range_limits(df: DataFrame, column: str, ranges: int) -> list:
+    """The values after which a column is cut into ``ranges`` ranges of about
+    equally many rows, in order. A value that fills several ranges is listed as
+    often. Nulls don't count; any type that sorts will do."""
+    values = ranked(df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n")), "value")
+    values = values.withColumn("block", F.expr(f"position div {BINS}"))
+    blocks = values.groupBy("block").agg(F.sum("n").alias("rows"))
+    total = blocks.agg(F.sum("rows")).first()[0]
+    if total is None:
+        return []
+    before = F.sum("rows").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("block").orderBy("position"))
+    found = (values.join(blocks.select("block", F.coalesce(before, F.lit(0)).alias("before")), "block").withColumn("end", end)
+             .withColumn("times", F.expr(f"int(end * {ranges} div {total} - (end - n) * {ranges} div {total})"))
+             .filter("times > 0").select("position", "value", "times").collect())  # at most one row a range
+    return [r.value for r in sorted(found) for _ in range(r.times)][:ranges - 1]
+
+
 def kth_largest(df: DataFrame, column: str, k: int) -> float:
     """The k-th largest value, by counting values in ever narrower bins; minus
     infinity if there are fewer than k, infinity for k = 0."""

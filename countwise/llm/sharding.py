@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.llm.ordering import ranked
+from countwise.llm.ordering import range_limits, ranked
 
 #: Each dimension is cut into 2 ** BITS ranges of about equally many rows.
 BITS = 5
@@ -43,28 +43,25 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column's values; texts by their first bytes."""
-    if dict(df.dtypes)[name] == "string":
-        return F.conv(F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("bigint")
-    return F.col(name)
-
-
 def curve_position(df: DataFrame, dimensions: list[str], bits: int = BITS) -> Column:
     """Each row's position on the curve. A null is in the lowest range."""
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    limits = df.agg(*(F.percentile_approx(_number(df, d), steps).alias(str(i))
-                      for i, d in enumerate(dimensions))).first()
+    texts = [d for d in dimensions if dict(df.dtypes)[d] == "string"]
+    limits = {d: range_limits(df, d, 1 << bits) for d in texts}
+    numbers = [d for d in dimensions if d not in limits]
+    if numbers:
+        limits |= zip(numbers, df.agg(*(F.percentile_approx(d, steps).alias(str(i)) for i, d in enumerate(numbers))).first())
 
     def run(*cells: pa.Array) -> pa.Array:
         return pa.array(hilbert_index(np.stack([c.to_numpy(zero_copy_only=False) for c in cells]), bits))
 
-    def cell(number: Column, bounds: list) -> Column:
-        below = F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound < number)
+    def cell(name: str) -> Column:
+        if not limits[name]:
+            return F.lit(0)
+        below = F.filter(F.array(*map(F.lit, limits[name])), lambda limit: limit < F.col(name))
         return F.greatest(F.size(below), F.lit(0)).cast("int")
 
-    cells = [cell(_number(df, d), limits[i] or [0]) for i, d in enumerate(dimensions)]
-    return F.arrow_udf(run, "bigint")(*cells)
+    return F.arrow_udf(run, "bigint")(*map(cell, dimensions))
 
 
 def assign_shards(df: DataFrame, dimensions: list[str], key: str, shards: int) -> DataFrame:
