@@ -12,7 +12,7 @@ from __future__ import annotations
 import codecs
 import functools
 from array import array
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -32,7 +32,7 @@ CACHED_PAIRS = 150_000
 #: Longest word that is kept.
 CACHED_CHARS = 32
 
-#: Texts whose tokens are held as Python objects at once.
+#: Texts whose tokens a Python worker holds at once.
 TEXTS = 256
 
 codecs.register_error("one mark a byte", lambda error: ("\ufffd", error.start + 1))
@@ -195,14 +195,12 @@ def round_trip(text: Column, model: bytes) -> Column:
     ``decoded`` text they give back. ``model`` holds the bytes of a SentencePiece
     model file. A null text counts as empty: no ids and an empty text."""
 
-    def run(texts: pa.Array) -> pa.Array:
-        return _in_parts(texts, part)
-
-    def part(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _model(model)
-        ids = [pieces.encode(text.as_py() or "") for text in texts]
-        decoded = pa.array([pieces.decode(x.tolist()) for x in ids], pa.string())
-        return pa.StructArray.from_arrays([_lists(ids), decoded], names=["ids", "decoded"])
+        for texts in _in_parts(batches):
+            ids = [pieces.encode(text.as_py() or "") for text in texts]
+            decoded = pa.array([pieces.decode(x.tolist()) for x in ids], pa.string())
+            yield pa.StructArray.from_arrays([_lists(ids), decoded], names=["ids", "decoded"])
 
     return F.arrow_udf(run, "struct<ids: array<int>, decoded: string>")(text)
 
@@ -210,9 +208,10 @@ def round_trip(text: Column, model: bytes) -> Column:
 def encode(text: Column, model: bytes) -> Column:
     """The token ids of each text alone."""
 
-    def run(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _model(model)
-        return _in_parts(texts, lambda part: _lists([pieces.encode(text.as_py() or "") for text in part]))
+        for texts in _in_parts(batches):
+            yield _lists([pieces.encode(text.as_py() or "") for text in texts])
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -227,9 +226,11 @@ def decode(ids: Column, model: bytes) -> Column:
     return F.arrow_udf(run, "string")(ids)
 
 
-def _in_parts(texts: pa.Array, run: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """``run`` over TEXTS texts at a time."""
-    return pa.concat_arrays([run(texts[i:i + TEXTS]) for i in range(0, max(len(texts), 1), TEXTS)])
+def _in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows, TEXTS at a time, so that only their tokens are in memory."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS):
+            yield batch[start:start + TEXTS]
 
 
 def _lists(ids: list[np.ndarray]) -> pa.Array:
