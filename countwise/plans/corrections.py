@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from countwise.operators import corrections, offsets, quality
-from countwise.operators.ledger import write_ledger
+from countwise.operators import corrections, materials, offsets, quality
+from countwise.operators.ledger import ledger_from_lines, write_ledger
 from countwise.operators.refresh import read_ledger
 from countwise.plans.context import daily_context
-from countwise.session import job_folder
-from countwise.sources.tables import CountInputs
+from countwise.schema import LEDGER_COLUMNS
+from countwise.session import apply_session_conf, job_folder
+from countwise.sources.tables import CountInputs, read_table
 
 
 def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +40,14 @@ def warehouse_offset_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SKU, warehouses that miss stock in the latest snapshot paired with those
     that have too much."""
     return offsets.warehouse_offset_pairs(daily_context(spark, data_dir).latest)
+
+
+def conformed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ledger with SKU, description, type and category as the material
+    master has them; returns what that changes in the totals of each product type."""
+    apply_session_conf(spark)
+    inputs = CountInputs.load(spark, data_dir)
+    ledger = ledger_from_lines(inputs.files, inputs.lines.withColumn("sku_cell", F.col("sku")), also=("sku_cell",))
+    conformed = materials.with_material(ledger, read_table(spark, data_dir, "materials"))
+    write_ledger(conformed.select(LEDGER_COLUMNS), os.path.join(job_folder(spark, "conformed_ledger", os.path.abspath(data_dir)), "ledger"))
+    return materials.type_totals(conformed)

@@ -814,3 +814,51 @@ FROM ({TREND} SELECT * FROM trend) n FULL JOIN ({_OLD_TREND} SELECT * FROM trend
   ON n.product_type = o.product_type AND n.sku IS NOT DISTINCT FROM o.sku AND n.description = o.description"""
 
 REFERENCE_SQL["sku_trend_refresh"] = SKU_TREND_REFRESH_SQL
+
+VARIANCE_MOVEMENTS_SQL = LEDGER + f"""
+, balances AS (
+    SELECT warehouse, sku, snapshot, report_date, sum(qty) AS qty, sum(loss_amount + found_amount) AS value
+    FROM active WHERE {NAMED} AND snapshot IS NOT NULL GROUP BY ALL
+), reports AS (
+    SELECT *, lag(snapshot) OVER (PARTITION BY warehouse ORDER BY report_date, snapshot) AS previous_snapshot
+    FROM (SELECT DISTINCT warehouse, snapshot, report_date FROM balances)
+), keys AS (
+    SELECT r.warehouse, r.snapshot, r.previous_snapshot, b.sku
+    FROM reports r JOIN balances b ON b.warehouse = r.warehouse AND b.snapshot IN (r.snapshot, r.previous_snapshot)
+    WHERE r.previous_snapshot IS NOT NULL GROUP BY ALL
+), compared AS (
+    SELECT k.*, COALESCE(o.qty, 0) AS previous_qty, COALESCE(o.value, 0) AS previous_value, COALESCE(n.qty, 0) AS qty, COALESCE(n.value, 0) AS value
+    FROM keys k
+    LEFT JOIN balances o ON o.warehouse = k.warehouse AND o.snapshot = k.previous_snapshot AND o.sku IS NOT DISTINCT FROM k.sku
+    LEFT JOIN balances n ON n.warehouse = k.warehouse AND n.snapshot = k.snapshot AND n.sku IS NOT DISTINCT FROM k.sku
+)
+SELECT warehouse, snapshot, previous_snapshot,
+       CASE WHEN previous_qty > 0 OR previous_qty = 0 AND qty > 0 THEN 'LOSS' ELSE 'FOUND' END AS side,
+       CASE WHEN previous_qty = 0 THEN 'OPENED' WHEN qty = 0 THEN 'CLOSED' WHEN (qty > 0) <> (previous_qty > 0) THEN 'FLIPPED'
+            WHEN abs(qty) > abs(previous_qty) THEN 'GROWN' WHEN abs(qty) < abs(previous_qty) THEN 'SHRUNK' ELSE 'SAME' END AS movement,
+       count(*) AS sku_count, sum(previous_qty) AS previous_qty, sum(previous_value) AS previous_value, sum(qty) AS qty, sum(value) AS value
+FROM compared WHERE previous_qty <> 0 OR qty <> 0 GROUP BY ALL"""
+
+CONFORMED_LEDGER_SQL = LEDGER + """
+, cells AS (
+    SELECT DISTINCT file_id, row_no, trim(sku, ' ') AS cell FROM count_lines
+), single AS (
+    SELECT trim(description, ' ') AS name, any_value(product_type) AS product_type FROM materials GROUP BY name HAVING count(*) = 1
+), described AS (
+    SELECT a.*, COALESCE(m.product_type, s.product_type) AS master_type
+    FROM active a JOIN cells c USING (file_id, row_no)
+    LEFT JOIN materials m ON c.cell <> '' AND m.sku = regexp_replace(c.cell, '\\.0$', '')
+    LEFT JOIN single s ON COALESCE(c.cell, '') = '' AND s.name = trim(a.description, ' ')
+    WHERE a.snapshot IS NOT NULL
+), sides AS (
+    SELECT snapshot, product_type, 1 AS reported, 0 AS conformed, 0 AS unmatched, loss_amount, found_amount FROM described
+    UNION ALL
+    SELECT snapshot, COALESCE(master_type, product_type), 0, 1, CAST(master_type IS NULL AS INT), loss_amount, found_amount FROM described
+)
+SELECT snapshot, product_type, sum(reported) AS reported_lines, sum(reported * loss_amount) AS reported_loss_amount,
+       abs(sum(reported * found_amount)) AS reported_found_amount, sum(conformed) AS line_count, sum(unmatched) AS unmatched_lines,
+       sum(conformed * loss_amount) AS loss_amount, abs(sum(conformed * found_amount)) AS found_amount
+FROM sides GROUP BY snapshot, product_type"""
+
+REFERENCE_SQL["variance_movements"] = VARIANCE_MOVEMENTS_SQL
+REFERENCE_SQL["conformed_ledger"] = CONFORMED_LEDGER_SQL
