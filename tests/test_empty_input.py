@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from countwise.operators import approx, quality, rankings, reconcile as rc, summaries, trend as tr
+from countwise.operators import approx, movements, quality, rankings, reconcile as rc, summaries, trend as tr
 from countwise.operators.calendar import at_snapshot, collect_calendar, filter_warehouses, snapshot_calendar
 from countwise.operators.ledger import ledger_from_lines
 from tests.fixtures import F1_AS_OF, f1_tables, f2_tables
@@ -30,6 +30,7 @@ def test_reports_on_empty_tables(spark):
         tr.spread_wide(tr.append_total(tr.sku_trend(ledger, cal), cal), cal),
         tr.warehouse_snapshot_gaps(active, cal), tr.sku_open_streak(ledger, cal),
         approx.approx_distinct_skus(active), approx.heavy_loss_skus(active),
+        movements.variance_movements(ledger), movements.difference_resolution_forecast(active, cal),
         quality.reupload_candidates(files, lines), quality.repeated_line_audit(lines),
     ]
     assert all(df.count() == 0 for df in empties)
