@@ -141,6 +141,17 @@ def test_models_in_tables_keep_all_ngrams_and_score_alike(spark):
         assert in_tables[i].cross_entropy == (f.cross_entropy and pytest.approx(f.cross_entropy, rel=1e-4))
 
 
+def test_the_rejection_limit_comes_from_all_texts(spark):
+    import numpy as np
+    # Made-up words; texts differ in how usual theirs are.
+    rng = random.Random(4)
+    texts = [(i, " ".join("".join(rng.choices("abcdefgh", range(1, 9), k=rng.randint(1, 6))) for _ in range(6)), "x") for i in range(1500)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    learned = language.fit_languages(docs)
+    found = [r.e for r in docs.select(language.identify(F.col("text"), learned)["cross_entropy"].alias("e")).collect()]
+    assert learned.limit == pytest.approx(np.percentile(found, 100 * language.ACCEPTED), rel=1e-9)
+
+
 def test_nothing_learned_gives_no_language(spark):
     learned = language.fit_languages(spark.createDataFrame([(1, None, "en"), (2, "x", None)], "doc_id bigint, text string, lang string"))
     assert {r[0] for r in _table(spark, ODD_TEXTS).select(language.identify(F.col("text"), learned)["lang"]).collect()} == {"und"}
