@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from countwise.session import checkpoint_root, job_folder, parallelism
+from countwise.session import apply_session_conf, checkpoint_root, job_folder, parallelism
 
 
 def test_job_folders_are_stable_per_input_and_apart_between_inputs(spark):
@@ -16,3 +16,13 @@ def test_job_folders_are_stable_per_input_and_apart_between_inputs(spark):
 def test_checkpoint_folder_comes_from_the_session(spark):
     assert checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert parallelism(spark) >= 1
+
+
+def test_tasks_write_partitioned_tables_without_sorting_their_rows(spark, tmp_path):
+    apply_session_conf(spark)
+    spark.sql(f"CREATE TABLE lines_by_day (n BIGINT, day DATE) USING parquet PARTITIONED BY (day) LOCATION '{tmp_path}'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO lines_by_day SELECT id, date_add(date'2025-01-01', int(id % 5)) FROM range(10)").first()[0]
+    finally:
+        spark.sql("DROP TABLE lines_by_day")
+    assert "WriteFiles" in plan and "Sort" not in plan
