@@ -12,25 +12,18 @@ from countwise.schema import MEASURES, MONEY_SUM_TYPE
 LINE_KEY = ["file_id", "row_no"]
 
 
-def without_repeats(lines: DataFrame) -> DataFrame:
-    """One row of those with equal file_id and row_no; neither may be null.
+def clean_ledger(ledger: DataFrame, resent: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The ledger without the files listed in ``resent`` and with one line of each
+    (file_id, row_no) listed in ``repeated``.
 
-    Row numbers are first set as bits in one bitmap per file and range of rows,
-    and counted. Only ranges with more lines than bits hold repeats; only their
-    lines are shuffled.
+    Both lists are short, so Spark broadcasts them if they are stored tables; then
+    only the repeated lines are shuffled.
     """
-    numbered = lines.withColumn("_range", F.bitmap_bucket_number("row_no"))
-    repeating = (numbered.groupBy("file_id", "_range")
-                 .agg(F.count("*").alias("n"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("row_no"))).alias("rows"))
-                 .where("n > rows").select("file_id", "_range"))
-    once = numbered.join(repeating, ["file_id", "_range"], "left_anti")
-    several = numbered.join(repeating, ["file_id", "_range"], "left_semi").dropDuplicates(LINE_KEY)
-    return once.unionByName(several).drop("_range")
-
-
-def clean_ledger(ledger: DataFrame, resent: DataFrame) -> DataFrame:
-    """The ledger without the files listed in ``resent`` and without repeated lines."""
-    return without_repeats(ledger.join(resent.select("file_id"), "file_id", "left_anti")).select(ledger.columns)
+    kept = ledger.join(resent.select("file_id"), "file_id", "left_anti")
+    repeated = repeated.select(LINE_KEY)
+    once = kept.join(repeated, LINE_KEY, "left_anti")
+    several = kept.join(repeated, LINE_KEY, "left_semi").dropDuplicates(LINE_KEY)
+    return once.unionByName(several).select(ledger.columns)
 
 
 def _on_calendar(calendar: Calendar, totals: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from countwise.functions.parsing import is_number_text, sku_key, warehouse_code
 from countwise.operators.calendar import named, selectable
 from countwise.operators.ledger import (
-    file_snapshots, missing_headers, parse_count_cells, split_amount, split_quantity,
+    file_snapshots, join_file_table, missing_headers, parse_count_cells, split_amount, split_quantity,
     warehouse_column,
 )
 from countwise.operators.summaries import four_measures, net_measures
@@ -182,7 +182,7 @@ def reupload_candidates(files: DataFrame, lines: DataFrame,
     candidates = signed.join(shared, sig_cols, "left_semi").select("file_id", "snapshot", "uploaded_at")
 
     h = _content_hash(MIN_HASHES)
-    candidate_lines = lines.join(candidates.select("file_id"), "file_id", "left_semi")
+    candidate_lines = join_file_table(lines, candidates.select("file_id"), "left_semi", file_count=files.count())
     distinct_lines = (candidate_lines.select("file_id", "row_no", h.alias("h"))
                       .dropDuplicates(["file_id", "row_no", "h"]))
     low = F.col("h").bitwiseAND(F.lit(0xFFFFFFFF))

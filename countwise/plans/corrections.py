@@ -25,7 +25,10 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     resent_path = os.path.join(folder, "resent_files")
     quality.reupload_candidates(inputs.files, inputs.lines).write.mode("overwrite").parquet(resent_path)
     resent = spark.read.schema("file_id bigint").parquet(resent_path)
-    write_ledger(corrections.clean_ledger(ctx.ledger, resent), os.path.join(folder, "ledger"))
+    repeated_path = os.path.join(folder, "repeated_lines")
+    quality.repeated_line_audit(inputs.lines).select("file_id", "row_no").write.mode("overwrite").parquet(repeated_path)
+    repeated = spark.read.schema("file_id bigint, row_no bigint").parquet(repeated_path)
+    write_ledger(corrections.clean_ledger(ctx.ledger, resent, repeated), os.path.join(folder, "ledger"))
     return corrections.cleaning_report(ctx.ledger, read_ledger(spark, os.path.join(folder, "ledger")), resent, ctx.calendar)
 
 

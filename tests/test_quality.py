@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from countwise.operators import quality
+from countwise.operators import corrections, quality
+from countwise.operators.ledger import ledger_from_lines
 from tests.fixtures import f1_tables
 
 
@@ -41,3 +42,15 @@ def test_count_file_check_flags_missing_headers(spark):
     assert out[2].missing_headers == ["Malzeme Tanımı", "Ürün Tipi", "Buying Category Name", "Stokta Bulunan",
                                       "Birim Fiyat", "Toplam Fiyat"]
     assert out[2].warehouse_column == "Depo Yeri" and out[2].line_count == 3
+
+
+def test_cleaning_shuffles_only_repeated_lines(spark, tmp_path, capsys):
+    files, lines = f1_tables(spark)
+    ledger = ledger_from_lines(files, lines.unionByName(lines.where(F.col("row_no") == 3)), "2024-02-01")
+    files.where("file_id = 2").select("file_id").write.parquet(f"{tmp_path}/resent")
+    ledger.where("row_no = 3").select("file_id", "row_no").distinct().write.parquet(f"{tmp_path}/repeated")
+    clean = corrections.clean_ledger(ledger, *(spark.read.parquet(f"{tmp_path}/{t}") for t in ("resent", "repeated")))
+    assert clean.columns == ledger.columns
+    assert sorted(map(str, clean.collect())) == sorted(map(str, ledger.where("file_id <> 2").distinct().collect()))
+    clean.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
