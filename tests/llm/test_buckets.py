@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from countwise.llm.buckets import frequent_buckets, in_buckets
+from countwise.llm.buckets import _packed, frequent_buckets, in_buckets
 
 
 def _hashes(batches):
@@ -26,3 +26,8 @@ def test_frequent_hashes_are_marked(spark):
 
 def test_no_hashes(spark):
     assert not frequent_buckets(spark.createDataFrame([], "hash bigint"), _hashes, 1).any()
+
+
+def test_a_hash_takes_three_bytes_on_its_way():
+    hashes = np.random.default_rng(6).integers(-2 ** 63, 2 ** 63 - 1, 1000)
+    assert sum(map(len, _packed(hashes, 9)["keys"].to_pylist())) == 3 * len(hashes)

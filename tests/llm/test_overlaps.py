@@ -49,3 +49,13 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, seed, common):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert overlaps.overlapping(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_the_index_is_shuffled_once(spark, tmp_path):
+    spark.createDataFrame([(1, 30, [5, 7]), (2, 31, [7, 9]), (3, 8, [9]), (4, 8, [4])],
+                          "doc_id bigint, size bigint, filed array<bigint>").write.parquet(str(tmp_path / "sets"))
+    index = overlaps._index(spark.read.parquet(str(tmp_path / "sets")))
+    assert sorted(map(tuple, index.select("shingle", "id", "size", "at", "first").collect())) == [
+        (7, 1, 30, 1, 1), (7, 2, 31, 0, 1), (9, 2, 31, 1, 2), (9, 3, 8, 0, 2)]
+    index.createOrReplaceTempView("index_entries")
+    assert spark.sql("EXPLAIN SELECT * FROM index_entries").first()[0].count("Exchange") == 1
