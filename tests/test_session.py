@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
+from countwise.operators.ledger import file_snapshots
+from countwise.plans import streams
 from countwise.session import apply_session_conf, checkpoint_root, job_folder, parallelism
 
 
@@ -26,3 +30,14 @@ def test_tasks_write_partitioned_tables_without_sorting_their_rows(spark, tmp_pa
     finally:
         spark.sql("DROP TABLE lines_by_day")
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    streams.build_ledger_streaming,
+])
+def test_a_task_can_keep_a_file_open_for_each_date(spark, sf0001_dir, job):
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
+    job(spark, sf0001_dir)
+    files = spark.read.parquet(f"{sf0001_dir}/count_files.parquet")
+    dates = file_snapshots(files).select("report_date").distinct().count()
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= dates > 1
