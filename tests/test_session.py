@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from countwise.operators.ledger import file_snapshots
-from countwise.plans import exports, streams
+from countwise.plans import exports, stored, streams
 from countwise.session import apply_session_conf, checkpoint_root, job_folder, parallelism
 
 
@@ -35,6 +35,7 @@ def test_tasks_write_partitioned_tables_without_sorting_their_rows(spark, tmp_pa
 @pytest.mark.parametrize("job", [
     streams.build_ledger_streaming,
     exports.refresh_ledger_partitions,
+    stored.ledger_reports_from_table,
 ])
 def test_a_task_can_keep_a_file_open_for_each_date(spark, sf0001_dir, job):
     spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
