@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from countwise.operators import corrections, materials, offsets, quality
 from countwise.operators.ledger import ledger_from_lines, write_ledger
 from countwise.operators.refresh import read_ledger
 from countwise.plans.context import daily_context
-from countwise.schema import LEDGER_COLUMNS
+from countwise.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from countwise.session import apply_session_conf, job_folder
 from countwise.sources.tables import CountInputs, read_table
 
@@ -28,8 +29,16 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated_path = os.path.join(folder, "repeated_lines")
     quality.repeated_line_audit(inputs.lines).select("file_id", "row_no").write.mode("overwrite").parquet(repeated_path)
     repeated = spark.read.schema("file_id bigint, row_no bigint").parquet(repeated_path)
-    write_ledger(corrections.clean_ledger(ctx.ledger, resent, repeated), os.path.join(folder, "ledger"))
-    return corrections.cleaning_report(ctx.ledger, read_ledger(spark, os.path.join(folder, "ledger")), resent, ctx.calendar)
+    # The few doubtful lines are parsed and stored once, for the clean ledger and for the report.
+    doubtful_path, single_path, ledger_path = (os.path.join(folder, t) for t in ("doubtful_lines", "single_lines", "ledger"))
+    (ledger_from_lines(inputs.files, corrections.doubtful_lines(inputs.lines, resent, repeated), also=("resent",))
+     .write.mode("overwrite").parquet(doubtful_path))
+    doubtful = spark.read.schema(StructType([*LEDGER_SCHEMA, StructField("resent", BooleanType())])).parquet(doubtful_path)
+    (doubtful.where("resent is null").drop("resent").dropDuplicates(corrections.LINE_KEY)
+     .write.mode("overwrite").parquet(single_path))
+    single = spark.read.schema(LEDGER_SCHEMA).parquet(single_path)
+    write_ledger(corrections.clean_ledger(ctx.ledger, resent, repeated, single), ledger_path)
+    return corrections.cleaning_report(read_ledger(spark, ledger_path), doubtful, single, ctx.calendar)
 
 
 def snapshot_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
