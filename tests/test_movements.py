@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -35,6 +36,29 @@ def test_movements_worked_by_hand(spark):
         ("A", "31.01", "29.01", "FOUND", "OPENED"): (1, D(0), D(0), D(-2), D(-20))}
 
 
+def test_movements_without_a_sku_for_some_reports(spark, capsys):
+    ledger = _ledger(spark, [
+        *((day, "A", "always", 1) for day in ("28.01", "29.01", "30.01", "31.01")),
+        ("28.01", "A", "pauses", 2), ("31.01", "A", "pauses", 2),
+        ("29.01", "A", None, 3), ("30.01", "A", None, -1),
+        ("28.01", "A", "nets", 1), ("28.01", "A", "nets", -2), ("28.01", "A", "nets", 1), ("29.01", "A", "nets", 4)])
+    movements = variance_movements(ledger)
+    # Only the balances themselves are grouped by SKU, in two steps: they aren't doubled and summed again.
+    movements.explain()
+    assert len(re.findall(r"HashAggregate\(keys=\[[^]]*sku#", capsys.readouterr().out)) == 2
+    found = {(r.snapshot, r.previous_snapshot, r.side, r.movement): tuple(r)[5:] for r in movements.collect()}
+    assert found == {
+        ("29.01", "28.01", "LOSS", "SAME"): (1, D(1), D(10), D(1), D(10)),
+        ("29.01", "28.01", "LOSS", "CLOSED"): (1, D(2), D(20), D(0), D(0)),
+        ("29.01", "28.01", "LOSS", "OPENED"): (2, D(0), D(0), D(7), D(70)),
+        ("30.01", "29.01", "LOSS", "SAME"): (1, D(1), D(10), D(1), D(10)),
+        ("30.01", "29.01", "LOSS", "FLIPPED"): (1, D(3), D(30), D(-1), D(-10)),
+        ("30.01", "29.01", "LOSS", "CLOSED"): (1, D(4), D(40), D(0), D(0)),
+        ("31.01", "30.01", "LOSS", "SAME"): (1, D(1), D(10), D(1), D(10)),
+        ("31.01", "30.01", "LOSS", "OPENED"): (1, D(0), D(0), D(2), D(20)),
+        ("31.01", "30.01", "FOUND", "CLOSED"): (1, D(-1), D(-10), D(0), D(0))}
+
+
 def test_forecast_beats_the_overall_share(spark, sf001_dir):
     rows = movements.difference_resolution_forecast(spark, sf001_dir).where("resolved is not null").collect()
     share = sum(r.resolved for r in rows) / len(rows)
