sku_trend_by_warehouse: leave closed SKUs out before the shuffles

Symptom: the job shuffles three times as much as its table takes on disk.
Evidence: over 3.25 million lines it shuffled 265 MB to get 97,492 rows from 947,592 keys; the others have no quantity in the first and the latest snapshot. In some runs all lines were shuffled to meet the calendar, too.
Fix: keys with a quantity in either of these snapshots are listed by a bucket of their hash, and only their lines go on. The list is broadcast and has at most two million rows (83 MB) at any data size. The calendar, a row per report day, is now always broadcast.
Effect: at 1 GB of input CPU 655 -> 415 s, shuffle 4.66 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.96 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 705 -> 335 MB; at 6 GB of input CPU 2671 -> 2476 s, shuffle 28.84 -> 18.00 GB, spill 3.04 -> 0.00 GB, read 3.20 -> 5.74 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 1778 -> 733 MB; with hot keys, at 1 GB of input CPU 574 -> 440 s, shuffle 4.52 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.95 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 334 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.functions.labels import classify_status, snapshot_delta
-from countwise.operators.calendar import Calendar, filter_warehouses
+from countwise.operators.calendar import Calendar, filter_warehouses, is_snapshot
 from countwise.schema import MONEY_SUM_TYPE, QTY_SUM_TYPE
 
 KEY = ["product_type", "sku", "description"]
@@ -28,7 +28,7 @@ def trend_base(ledger: DataFrame, warehouses: list[str] | str | None = None) ->
 
 def _calendar_positions(base: DataFrame, calendar: Calendar) -> DataFrame:
     positions = calendar.to_frame(base.sparkSession).select("snapshot", "position")
-    return base.join(positions, "snapshot")
+    return base.join(F.broadcast(positions), "snapshot")  # a row per report day
 
 
 def _mean_price():
@@ -95,6 +95,24 @@ def sku_trend(ledger: DataFrame, calendar: Calendar, warehouses: list[str] | str
     return _open_or_changed(trend_state(trend_base(ledger, warehouses), calendar, by), calendar, by)
 
 
+#: Most rows that the list of open keys can have. It is broadcast, so this keeps it
+#: under roughly 100 MB however many keys there are.
+OPEN_KEY_BUCKETS = 2_000_000
+
+
+def open_at_either_end(ledger: DataFrame, calendar: Calendar, by: tuple[str, ...] = ()) -> DataFrame:
+    """Ledger rows without those of keys that can't be in the trend, as they have no
+    quantity in the first and the latest snapshot.
+
+    Keys are told apart by a bucket of their hash only. A few others stay for that,
+    which the trend drops later; none of the trend's own rows is lost.
+    """
+    bucket = F.pmod(F.xxhash64(*by, *KEY), F.lit(OPEN_KEY_BUCKETS)).alias("bucket")
+    ends = ledger.where((is_snapshot(calendar.first) | is_snapshot(calendar.latest)) & (F.col("qty") != 0))
+    return (ledger.withColumn("bucket", bucket)
+            .join(F.broadcast(ends.select(bucket).distinct()), "bucket", "left_semi").drop("bucket"))
+
+
 def _open_or_changed(state: DataFrame, calendar: Calendar, by: tuple[str, ...] = ()) -> DataFrame:
     trend = add_trend_measures(state, calendar)
     return (trend.where((F.col("latest_qty") != 0) | (F.col("delta_qty") != 0))

@@ -75,10 +75,12 @@ def sku_trend_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of every selectable warehouse on its own, in one job.
 
     The warehouse is an extra grouping key, so all warehouses share the same
-    two shuffles instead of one job per warehouse.
+    two shuffles instead of one job per warehouse. Most SKUs of a warehouse are
+    listed in a few reports only, so they are left out before the shuffles.
     """
     ctx = daily_context(spark, data_dir)
-    trend = tr.sku_trend(ctx.ledger, ctx.calendar, by=("warehouse",))
+    ledger = tr.open_at_either_end(ctx.ledger, ctx.calendar, by=("warehouse",))
+    trend = tr.sku_trend(ledger, ctx.calendar, by=("warehouse",))
     return trend.drop("quantities")
 
 
